@@ -62,5 +62,6 @@ def latest_itinerary_scans(scans: DataFrame, require_key: bool = True) -> DataFr
     """The latest scan of every itinerary across all its bags; scans without a time are ignored."""
     key_ok = present("itinerary_id") if require_key else col("itinerary_id").isNotNull()
     rows = scans.where(key_ok & col("event_time").isNotNull())
-    return top_one(rows.select("itinerary_id", "event_type", "airport", "event_time",
-                               "ingest_time", "event_id"), ["itinerary_id"])
+    wanted = ["itinerary_id", "event_type", "airport", "event_time", "ingest_time", "event_id"]
+    return top_one(rows.select(*wanted, *[c for c in SCAN_ORDER if c not in wanted]),
+                   ["itinerary_id"])
