@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bagtrail.functions.columns import (after_epoch, is_flagged, journey_state, risk_reason,
-                                        to_seconds)
+from bagtrail.functions.columns import (SCAN_ORDER, after_epoch, is_flagged, journey_state,
+                                        risk_reason, to_seconds)
 from bagtrail.operators.latest import latest_itinerary_scans
 
 STATUS_COLUMNS = ["itinerary_id", "journey_state", "latest_event", "latest_event_time",
@@ -44,3 +45,34 @@ def notifications(scans: DataFrame) -> DataFrame:
                     F.col("airport").alias("last_airport"),
                     F.col("event_time").alias("last_event_time"),
                     F.col("ingest_time").alias("updated_at")))
+
+
+def journey_state_changes(scans: DataFrame) -> DataFrame:
+    """History of each itinerary's journey state as its scans arrive.
+
+    Scans are taken in arrival order; after each one the itinerary's latest scan so far (by scan
+    time) sets its state. One row for the first state and one each time it differs from the one
+    before, numbered from 1, stamped with the arrival time of the scan that caused it. A late scan
+    that does not become the latest, or a repeated delivery, adds nothing.
+
+    The running latest scan is a window per itinerary over arrival order; an itinerary spans a
+    handful of bags, so its scans fit one task.
+    """
+    rows = scans.where(F.col("itinerary_id").isNotNull() & F.col("event_time").isNotNull())
+    arrival = ["ingest_time", "event_id"] + [c for c in SCAN_ORDER if c not in ("ingest_time",
+                                                                                 "event_id")]
+    per_itinerary = Window.partitionBy("itinerary_id").orderBy(*arrival)
+    running = per_itinerary.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.max(F.struct(*[F.col(c) for c in SCAN_ORDER])).over(running)
+    states = (rows.select("itinerary_id", *[c for c in SCAN_ORDER if c != "event_time"],
+                          "event_time")
+              .withColumn("_latest", latest)
+              .withColumn("journey_state", journey_state(F.col("_latest.event_type")))
+              .withColumn("_prev", F.lag("journey_state").over(per_itinerary)))
+    changes = states.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("journey_state")))
+    return changes.select(
+        "itinerary_id",
+        F.row_number().over(Window.partitionBy("itinerary_id").orderBy(*arrival)).alias("version"),
+        "journey_state",
+        F.col("_latest.event_type").alias("event_type"),
+        F.col("ingest_time").alias("changed_at"))
