@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from bagtrail.functions import vocab
 
 # Scans are ordered by scan time, then arrival time, then event id; the greatest is the latest.
-# Copies that tie on all three but differ in content are ordered by type, flight and airport (null
-# lowest), so that every result is deterministic.
-SCAN_ORDER = ["event_time", "ingest_time", "event_id", "event_type", "flight_id", "airport"]
+# Copies that tie on all three but differ in content are ordered by their other fields (null
+# lowest), so that every result, batch or streaming, is deterministic.
+SCAN_ORDER = ["event_time", "ingest_time", "event_id", "event_type", "flight_id", "airport",
+              "leg_index", "itinerary_id", "customer_id"]
 
 
 def col(c: str | Column) -> Column:

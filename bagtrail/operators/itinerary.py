@@ -64,8 +64,7 @@ def journey_state_changes(scans: DataFrame) -> DataFrame:
     per_itinerary = Window.partitionBy("itinerary_id").orderBy(*arrival)
     running = per_itinerary.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     latest = F.max(F.struct(*[F.col(c) for c in SCAN_ORDER])).over(running)
-    states = (rows.select("itinerary_id", *[c for c in SCAN_ORDER if c != "event_time"],
-                          "event_time")
+    states = (rows.select(*dict.fromkeys(["itinerary_id", *SCAN_ORDER]))
               .withColumn("_latest", latest)
               .withColumn("journey_state", journey_state(F.col("_latest.event_type")))
               .withColumn("_prev", F.lag("journey_state").over(per_itinerary)))

@@ -122,18 +122,21 @@ _NAME = """CASE {r} WHEN 1 THEN 'CHECKED_IN' WHEN 2 THEN 'INDUCTED' WHEN 3 THEN
 _VALID = "bag_id IS NOT NULL AND bag_id <> '' AND event_time > TIMESTAMPTZ '1970-01-01 00:00:00+00'"
 
 _ORDER_ASC = ("event_time, ingest_time, event_id, event_type NULLS FIRST, flight_id NULLS FIRST, "
-              "airport NULLS FIRST")
+              "airport NULLS FIRST, leg_index NULLS FIRST, itinerary_id NULLS FIRST, "
+              "customer_id NULLS FIRST")
 _ORDER_DESC = ("event_time DESC, ingest_time DESC, event_id DESC, event_type DESC NULLS LAST, "
-               "flight_id DESC NULLS LAST, airport DESC NULLS LAST")
+               "flight_id DESC NULLS LAST, airport DESC NULLS LAST, leg_index DESC NULLS LAST, "
+               "itinerary_id DESC NULLS LAST, customer_id DESC NULLS LAST")
 
 BAG_STAGE_SQL = f"""WITH s AS (
   SELECT *, {_RANK} AS rank FROM bag_scans WHERE {_VALID} AND leg_index IS NOT NULL
 ),
 g AS (SELECT bag_id, leg_index, max(rank) AS stage_rank FROM s GROUP BY 1, 2),
-f AS (SELECT s.bag_id, s.leg_index, s.event_time, s.scan_point_id,
-             row_number() OVER (PARTITION BY s.bag_id, s.leg_index
+f AS (SELECT bag_id, leg_index, event_time, scan_point_id,
+             row_number() OVER (PARTITION BY bag_id, leg_index
                                 ORDER BY {_ORDER_ASC}, scan_point_id NULLS FIRST) AS rn
-      FROM s JOIN g ON s.bag_id = g.bag_id AND s.leg_index = g.leg_index AND s.rank = g.stage_rank),
+      FROM (SELECT s.* FROM s JOIN g ON s.bag_id = g.bag_id AND s.leg_index = g.leg_index
+                                      AND s.rank = g.stage_rank)),
 l AS (SELECT bag_id, leg_index, flight_id,
              row_number() OVER (PARTITION BY bag_id, leg_index ORDER BY {_ORDER_DESC}) AS rn
       FROM s)

@@ -15,7 +15,9 @@ latest AS (
     SELECT *, row_number() OVER (PARTITION BY bag_id
                                  ORDER BY event_time DESC, ingest_time DESC, event_id DESC,
                                           event_type DESC NULLS LAST,
-                                          flight_id DESC NULLS LAST, airport DESC NULLS LAST) AS rn
+                                          flight_id DESC NULLS LAST, airport DESC NULLS LAST,
+                                          leg_index DESC NULLS LAST, itinerary_id DESC NULLS LAST,
+                                          customer_id DESC NULLS LAST) AS rn
     FROM bag_scans WHERE {VALID_SCAN}
   ) WHERE rn = 1
 )"""
@@ -27,7 +29,9 @@ iti AS (
     SELECT *, row_number() OVER (PARTITION BY itinerary_id
                                  ORDER BY event_time DESC, ingest_time DESC, event_id DESC,
                                           event_type DESC NULLS LAST,
-                                          flight_id DESC NULLS LAST, airport DESC NULLS LAST) AS rn
+                                          flight_id DESC NULLS LAST, airport DESC NULLS LAST,
+                                          leg_index DESC NULLS LAST, itinerary_id DESC NULLS LAST,
+                                          customer_id DESC NULLS LAST) AS rn
     FROM bag_scans
     WHERE itinerary_id IS NOT NULL AND itinerary_id <> '' AND event_time IS NOT NULL
   ) WHERE rn = 1

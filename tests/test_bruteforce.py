@@ -51,8 +51,14 @@ def _state(event_type):
     return vocab.JOURNEY_EXCEPTION
 
 
+# Fields that order copies tying on scan time, arrival time and event id (null lowest).
+TIES = ["event_type", "flight_id", "airport", "leg_index", "itinerary_id", "customer_id"]
+
+
 def _k(v):
-    return (v is not None, v if v is not None else "")
+    if v is None or v != v:
+        return (False, "")
+    return (True, v)
 
 
 def test_journey_state_changes_replay_arrivals(spark, tables_dir):
@@ -62,11 +68,10 @@ def test_journey_state_changes_replay_arrivals(spark, tables_dir):
     for itinerary, group in df.groupby("itinerary_id"):
         rows = sorted(group.to_dict("records"),
                       key=lambda r: (r["ingest_time"], r["event_id"], r["event_time"],
-                                     _k(r["event_type"]), _k(r["flight_id"]), _k(r["airport"])))
+                                     *[_k(r[c]) for c in TIES]))
         best, state, version = None, None, 0
         for r in rows:
-            order = (r["event_time"], r["ingest_time"], r["event_id"], _k(r["event_type"]),
-                     _k(r["flight_id"]), _k(r["airport"]))
+            order = (r["event_time"], r["ingest_time"], r["event_id"], *[_k(r[c]) for c in TIES])
             if best is None or order > best[0]:
                 best = (order, r["event_type"])
             new = _state(best[1])
