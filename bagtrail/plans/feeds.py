@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bagtrail.operators import schedule
-from bagtrail.sources import changelog, tables, topics
+from bagtrail.session import new_run_dir
+from bagtrail.sources import changelog, sinks, tables, topics
 
 START = "2026-03-09"
 NOW = "2026-03-12 12:00:00"
@@ -37,6 +38,25 @@ def scan_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.accepted_scans(topics.decode_scan_messages(tables.topic_records(spark, tables_dir)))
 
 
+def export_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scan written as newline-delimited JSON, returned as the written lines."""
+    folder = f"{new_run_dir(spark, 'ndjson')}/scans"
+    sinks.export_ndjson(tables.scans(spark, tables_dir), folder)
+    return sinks.read_lines(spark, folder)
+
+
+def publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current schedules, current assignments and all scans as keyed JSON messages, written per
+    topic; returns the written messages."""
+    messages = sinks.publish_messages(
+        changelog.current_schedules(tables.schedules(spark, tables_dir)),
+        changelog.current_assignments(tables.assignments(spark, tables_dir)),
+        tables.scans(spark, tables_dir))
+    folder = f"{new_run_dir(spark, 'topics')}/messages"
+    sinks.write_topics(messages, folder)
+    return spark.read.parquet(folder).select("topic", "key", "value")
+
+
 def _departures(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = schedule.read_raw_departures(spark, tables.table_path(tables_dir, tables.RAW_DEPARTURES))
     return schedule.usable_departures(raw)
