@@ -25,11 +25,10 @@ def col(c: str | Column) -> Column:
 
 
 def ts_literal(value: str | dt.datetime) -> Column:
-    """A UTC timestamp literal from ``'yyyy-MM-dd HH:mm:ss'`` text or a datetime."""
+    """A timestamp literal from ``'yyyy-MM-dd HH:mm:ss'`` text in the session time zone (UTC), or
+    from a datetime as PySpark returns it."""
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        value = value.isoformat(sep=" ")
+        return F.lit(value).cast("timestamp")
     return F.to_timestamp(F.lit(str(value)))
 
 

@@ -268,3 +268,31 @@ SCAN_TOPIC_INGEST_SQL = f"""SELECT * EXCLUDE (is_obj) FROM (
          json_valid(value) AND json_type(value) = 'OBJECT' AS is_obj
   FROM topic_records WHERE topic = 'bag.scan.events'
 ) WHERE is_obj AND bag_id <> '' AND event_time > TIMESTAMP '1970-01-01 00:00:00'"""
+
+
+def schedule_publish_job(spark: SparkSession, tables_dir: str, start: str = START,
+                         days: int = 7) -> DataFrame:
+    """Roll the departure board into ``days`` days of schedule records, count expected bags from
+    current assignments, publish them with the assignments and every scan, and return the number
+    of messages written per topic."""
+    from pyspark.sql import functions as F
+
+    from bagtrail.functions.columns import iso_millis
+
+    base = schedule.with_seats(
+        schedule.with_routes(_departures(spark, tables_dir), tables.route_blocks(spark, tables_dir)),
+        tables.aircraft_seats(spark, tables_dir))
+    rolled = schedule.roll_schedule(base, start, days).select(
+        "flight_id", F.col("origin").alias("airport_origin"), F.col("dest").alias("airport_dest"),
+        "dep_ts", "arr_ts")
+    assignments = changelog.current_assignments(tables.assignments(spark, tables_dir))
+    records = schedule.schedule_records(rolled, assignments).select(
+        "flight_id", "airport_origin", "airport_dest",
+        iso_millis("dep_ts").alias("dep_time"), iso_millis("arr_ts").alias("arr_time"),
+        iso_millis("bag_cutoff_ts").alias("bag_cutoff_time"),
+        F.col("expected_bags").cast("int").alias("expected_bags"))
+    messages = sinks.publish_messages(records, assignments, tables.scans(spark, tables_dir))
+    folder = f"{new_run_dir(spark, 'schedule_publish')}/messages"
+    sinks.write_topics(messages, folder)
+    return (spark.read.parquet(folder).groupBy("topic")
+            .agg(F.count(F.lit(1)).alias("messages")))

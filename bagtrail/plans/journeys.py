@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bagtrail.operators import connections, cutoffs, dedupe, itinerary, quality, stages
+from bagtrail.operators import connections, cutoffs, dedupe, itinerary, quality, rollup, stages
 from bagtrail.sources import changelog, tables
 
 AS_OF = "2026-03-12 15:00:00"
@@ -325,3 +325,10 @@ INVALID_SCAN_COUNTS_SQL = """WITH r AS (
   FROM bag_scans
 )
 SELECT ingest_date, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+
+def itinerary_rollup(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Eleven-state journey per itinerary at ``as_of`` from its least advanced bag."""
+    return rollup.journey_rollup_as_of(tables.scans(spark, tables_dir),
+                                tables.assignments(spark, tables_dir),
+                                tables.schedules(spark, tables_dir), as_of)
