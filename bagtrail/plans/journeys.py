@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bagtrail.operators import connections, cutoffs, dedupe, itinerary, quality, rollup, stages
+from bagtrail.operators import (connections, cutoffs, dedupe, itinerary, quality, rollup, stages,
+                                transfers)
 from bagtrail.sources import changelog, tables
 
 AS_OF = "2026-03-12 15:00:00"
@@ -332,3 +333,8 @@ def itinerary_rollup(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
     return rollup.journey_rollup_as_of(tables.scans(spark, tables_dir),
                                 tables.assignments(spark, tables_dir),
                                 tables.schedules(spark, tables_dir), as_of)
+
+
+def hub_transfer_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: connecting bags and their median, P90 and longest hub transfer in minutes."""
+    return transfers.transfer_time_quantiles(transfers.bag_transfers(tables.scans(spark, tables_dir)))

@@ -49,6 +49,20 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "key", "value", "reject_reason")
 
 
+def decode_messages(records: DataFrame, topic: str, schema, time_fields=(),
+                    key_field: str | None = None) -> DataFrame:
+    """Typed rows of one topic's JSON messages, for any declared schema: time fields (declared as
+    text) are parsed as ISO-8601, a broken message gives a row of nulls that ``key_field``
+    (required non-empty when given) filters out, and null values (deletes) give no row."""
+    rows = records.where((col("topic") == topic) & col("value").isNotNull())
+    decoded = rows.select("partition", "offset", "timestamp",
+                          F.from_json("value", schema, {"mode": "PERMISSIVE"}).alias("_m"))
+    out = decoded.select("partition", "offset", "timestamp", *[
+        parse_iso_time(f"_m.{f.name}").alias(f.name) if f.name in time_fields
+        else F.col(f"_m.{f.name}").alias(f.name) for f in schema.fields])
+    return out.where(present(key_field)) if key_field else out
+
+
 @dataclass
 class IngestCounts:
     accepted: int

@@ -64,15 +64,21 @@ def start_bag_latest(scans: DataFrame, table: str, checkpoint: str,
 
 def start_flight_kpis(scans: DataFrame, kpi_table: str, alert_table: str, checkpoint: str,
                       trigger: Trigger = REPLAY, lateness: str = "10 minutes",
-                      width: str = "10 seconds") -> StreamingQuery:
+                      width: str = "10 seconds", processing_time: bool = False) -> StreamingQuery:
     """Per flight and tumbling arrival window: counts, freshness and severity into the KPI table,
     and the windows that are not OK into the alerts table, both from the same micro-batch so the
     two always agree window by window.
 
-    Arrival time drives the windows; ``lateness`` bounds how far behind the newest arrival a scan
-    may still arrive and be counted, which also bounds the state kept.
+    Arrival time (``ingest_time``) drives the windows, so a replay gives the live answer; with
+    ``processing_time`` the windows follow the clock of the job instead (column ``proc_time``).
+    ``lateness`` bounds how far behind the newest arrival a scan may still arrive and be counted,
+    which also bounds the state kept.
     """
-    windows = kpis.window_kpis(scans.withWatermark("ingest_time", lateness), "ingest_time", width)
+    time_column = "ingest_time"
+    if processing_time:
+        time_column = "proc_time"
+        scans = scans.withColumn(time_column, F.current_timestamp())
+    windows = kpis.window_kpis(scans.withWatermark(time_column, lateness), time_column, width)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         graded = kpis.with_severity(batch).persist()

@@ -81,3 +81,27 @@ def test_journey_state_changes_replay_arrivals(spark, tables_dir):
                 want.add((itinerary, version, new, best[1], r["ingest_time"].to_pydatetime()))
     got = set(rows_of_spark(journeys.journey_state_changes(spark, tables_dir)))
     assert got == want
+
+
+def test_hub_transfer_quantiles_are_nearest_rank_values(spark, tables_dir):
+    import math
+
+    df = _scans(tables_dir)
+    df = df[df["bag_id"].notna() & (df["bag_id"] != "") & df["event_time"].notna()
+            & (df["event_time"] > pd.Timestamp("1970-01-01"))]
+    off = df[(df["leg_index"] == 0) & (df["event_type"] == "Offloaded")].groupby("bag_id")["event_time"].min()
+    mk = df[(df["leg_index"] == 1) & (df["event_type"] == "MakeupArrived")].groupby("bag_id")["event_time"].min()
+    both = pd.concat([off.rename("off"), mk.rename("mk")], axis=1).dropna()
+    both = both[both["mk"] >= both["off"]]
+    both["minutes"] = (both["mk"] - both["off"]).dt.total_seconds() / 60
+    both["day"] = both["off"].dt.date
+    got = {r["transfer_date"]: r for r in journeys.hub_transfer_times(spark, tables_dir).collect()}
+    assert set(got) == set(both["day"])
+    for day, group in both.groupby("day"):
+        values = sorted(group["minutes"])
+        row = got[day]
+        assert row["bags"] == len(values)
+        assert math.isclose(row["max_minutes"], values[-1], rel_tol=1e-9)
+        for q, name in ((0.5, "p50_minutes"), (0.9, "p90_minutes")):
+            assert math.isclose(row[name], values[max(math.ceil(q * len(values)) - 1, 0)],
+                                rel_tol=1e-9)

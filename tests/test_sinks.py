@@ -44,3 +44,16 @@ def test_published_messages_parse_back_and_are_counted(spark, tables_dir):
     want = scans.select(*[F.bround(c, 4).alias(c) if c == "confidence" else c
                           for c in SCAN_COLUMNS])
     assert _multiset(back) == _multiset(want)
+
+
+def test_schedule_topic_decodes_like_the_schedule_table(spark, tables_dir):
+    from bagtrail.schemas import SCHEDULE_MESSAGE
+    from bagtrail.sources.topics import decode_messages
+
+    records = tables.topic_records(spark, tables_dir)
+    decoded = decode_messages(records, vocab.TOPIC_SCHEDULES, SCHEDULE_MESSAGE, key_field="flight_id")
+    raw = records.where((F.col("topic") == vocab.TOPIC_SCHEDULES) & F.col("value").isNotNull())
+    parsed = raw.where(F.get_json_object("value", "$.flight_id").isNotNull()
+                       & (F.get_json_object("value", "$.flight_id") != ""))
+    assert decoded.count() == parsed.count()
+    assert decoded.where(F.col("flight_id").isNull()).count() == 0
