@@ -2,14 +2,16 @@
 
 For each ``event_id`` the earliest ingested copy is kept, and so is every later copy that arrives
 more than the memory span (48 hours) after the last kept copy; copies arriving within the span of
-a kept copy are dropped. Copies with the same event id and arrival time count as one.
+a kept copy are dropped. Copies with the same event id and arrival time count as one (the first in
+scan order is kept, so the choice is deterministic).
 
 The keep rule is a chain (each kept copy depends on the previous one), so it runs in rounds: each
 round keeps the earliest remaining copy per event id and carries forward only the copies arriving
-beyond its span. Every round is an aggregate plus a join on ``event_id``, and the rows carried
-forward shrink to the copies re-sent days later, so a scan log spanning ``d`` days needs at most
-``d / 2 + 1`` rounds. Lineage is cut after each round by writing the carried rows to the shared
-checkpoint folder.
+beyond its span. Every round is an aggregate plus a join on ``event_id``. Kept copies are at least
+one span apart, so the longest arrival spread of any event bounds the number of rounds; one small
+aggregate over ``(event_id, ingest_time)`` measures it up front. When no event spreads beyond the
+span, which is the usual case, the whole rule is one aggregate and one join. Later rounds read
+their carried rows from a checkpoint in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,28 +19,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bagtrail.functions.columns import SCAN_ORDER
+from bagtrail.operators.latest import top_one
 from bagtrail.schemas import SCAN_COLUMNS
 
-MEMORY = "48 HOURS"
+MEMORY_HOURS = 48
 
 
-def dedupe_events(scans: DataFrame, memory: str = MEMORY, max_rounds: int = 1000) -> DataFrame:
+def rounds_needed(scans: DataFrame, memory_hours: int = MEMORY_HOURS) -> int:
+    """Upper bound on the rounds beyond the first: the longest arrival spread of one event id,
+    in whole memory spans."""
+    spread = (scans.groupBy("event_id")
+              .agg((F.unix_micros(F.max("ingest_time")) - F.unix_micros(F.min("ingest_time")))
+                   .alias("_us"))
+              .agg(F.max("_us").alias("_us")).first()["_us"])
+    if spread is None:
+        return 0
+    return int(spread // (memory_hours * 3600 * 1_000_000))
+
+
+def _keep_first(frontier: DataFrame, span) -> tuple[DataFrame, DataFrame]:
+    first = frontier.groupBy("event_id").agg(F.min("ingest_time").alias("_kept_at"))
+    marked = frontier.join(first, "event_id")
+    kept = marked.where(F.col("ingest_time") == F.col("_kept_at")).drop("_kept_at")
+    later = marked.where(F.col("ingest_time") > F.col("_kept_at") + span).drop("_kept_at")
+    return kept, later
+
+
+def dedupe_events(scans: DataFrame, memory_hours: int = MEMORY_HOURS) -> DataFrame:
     """Kept copies of every scan under the memory rule, all scan columns except the payload."""
-    rows = scans.select(*SCAN_COLUMNS).dropDuplicates(["event_id", "ingest_time"])
-    span = F.expr(f"INTERVAL {memory}")
-    kept_parts = []
-    frontier = rows
-    for _ in range(max_rounds):
-        first = frontier.groupBy("event_id").agg(F.min("ingest_time").alias("_kept_at"))
-        marked = frontier.join(first, "event_id")
-        kept_parts.append(marked.where(F.col("ingest_time") == F.col("_kept_at")).drop("_kept_at"))
-        frontier = (marked.where(F.col("ingest_time") > F.col("_kept_at") + span)
-                    .drop("_kept_at").checkpoint(eager=True))
-        if frontier.isEmpty():
-            break
-    else:
-        raise RuntimeError("copies span more rounds than allowed")
-    out = kept_parts[0]
-    for part in kept_parts[1:]:
-        out = out.unionByName(part)
+    rows = top_one(scans.select(*SCAN_COLUMNS), ["event_id", "ingest_time"],
+                   [c for c in SCAN_ORDER if c not in ("event_id", "ingest_time")])
+    span = F.make_interval(hours=F.lit(memory_hours))
+    extra_rounds = rounds_needed(scans, memory_hours)
+    kept, frontier = _keep_first(rows, span)
+    out = kept
+    for _ in range(extra_rounds):
+        kept, frontier = _keep_first(frontier.checkpoint(eager=True), span)
+        out = out.unionByName(kept)
     return out
