@@ -47,7 +47,7 @@ def notifications(scans: DataFrame) -> DataFrame:
                     F.col("ingest_time").alias("updated_at")))
 
 
-def journey_state_changes(scans: DataFrame) -> DataFrame:
+def journey_state_changes(scans: DataFrame, chunk: str = "minute") -> DataFrame:
     """History of each itinerary's journey state as its scans arrive.
 
     Scans are taken in arrival order; after each one the itinerary's latest scan so far (by scan
@@ -55,19 +55,35 @@ def journey_state_changes(scans: DataFrame) -> DataFrame:
     before, numbered from 1, stamped with the arrival time of the scan that caused it. A late scan
     that does not become the latest, or a repeated delivery, adds nothing.
 
-    The running latest scan is a window per itinerary over arrival order; an itinerary spans a
-    handful of bags, so its scans fit one task.
+    The running latest scan is a prefix maximum over arrival order, computed in two levels so that
+    no itinerary has to fit in one task: a running maximum within each (itinerary, arrival
+    ``chunk``) slice, and a prefix maximum over the slices' own maxima, one row per slice. The
+    state before a slice's first scan comes from that prefix.
     """
     rows = scans.where(F.col("itinerary_id").isNotNull() & F.col("event_time").isNotNull())
     arrival = ["ingest_time", "event_id"] + [c for c in SCAN_ORDER if c not in ("ingest_time",
                                                                                  "event_id")]
-    per_itinerary = Window.partitionBy("itinerary_id").orderBy(*arrival)
-    running = per_itinerary.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = F.max(F.struct(*[F.col(c) for c in SCAN_ORDER])).over(running)
-    states = (rows.select(*dict.fromkeys(["itinerary_id", *SCAN_ORDER]))
+    order = F.struct(*[F.col(c) for c in SCAN_ORDER])
+    keyed = (rows.select(*dict.fromkeys(["itinerary_id", *SCAN_ORDER]))
+             .withColumn("_o", order)
+             .withColumn("_chunk", F.date_trunc(chunk, "ingest_time")))
+    in_chunk = Window.partitionBy("itinerary_id", "_chunk").orderBy(*arrival)
+    keyed = (keyed.withColumn("_run", F.max("_o").over(
+                 in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("_pos", F.row_number().over(in_chunk)))
+    chunks = keyed.groupBy("itinerary_id", "_chunk").agg(F.max("_o").alias("_chunk_max"))
+    before = Window.partitionBy("itinerary_id").orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_before", F.max("_chunk_max").over(before)).drop("_chunk_max")
+    latest = F.greatest(F.col("_run"), F.col("_before"))
+    prev_latest = F.when(F.col("_pos") == 1, F.col("_before")).otherwise(
+        F.greatest(F.lag("_run").over(in_chunk), F.col("_before")))
+    states = (keyed.join(chunks, ["itinerary_id", "_chunk"])
               .withColumn("_latest", latest)
               .withColumn("journey_state", journey_state(F.col("_latest.event_type")))
-              .withColumn("_prev", F.lag("journey_state").over(per_itinerary)))
+              .withColumn("_prev_latest", prev_latest)
+              .withColumn("_prev", F.when(F.col("_prev_latest").isNotNull(),
+                                          journey_state(F.col("_prev_latest.event_type")))))
     changes = states.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("journey_state")))
     return changes.select(
         "itinerary_id",
