@@ -2,7 +2,8 @@
 
 Each query takes ``(spark, tables_dir)`` and reads ``bag_scans`` from the table folder. ``as_of``
 is the dashboard's instant; a flight is active when one of its bags was last scanned in the seven
-days before it.
+days before it. Given ``latest_table`` (the ``bag_latest`` table a streaming job keeps), the
+coverage is one aggregate over it instead of a ranking of the whole scan history.
 """
 
 from __future__ import annotations
@@ -10,52 +11,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bagtrail.operators import dashboard
-from bagtrail.operators.latest import latest_bags
+from bagtrail.plans.serving import dashboard_bags
 from bagtrail.plans.sql import LATEST_BAGS
-from bagtrail.sources import tables
 
 AS_OF = "2026-03-17 00:00:00"
 
 
-def _coverage(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
-    return dashboard.flight_coverage(latest_bags(tables.scans(spark, tables_dir)), as_of)
+def _coverage(spark: SparkSession, tables_dir: str, as_of: str,
+              latest_table: str | None = None) -> DataFrame:
+    return dashboard.flight_coverage(dashboard_bags(spark, tables_dir, latest_table=latest_table),
+                                     as_of)
 
 
-def flight_coverage(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def flight_coverage(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                    latest_table: str | None = None) -> DataFrame:
     """Per active flight: bags, bags on the plane and bags on the carousel."""
-    return _coverage(spark, tables_dir, as_of)
+    return _coverage(spark, tables_dir, as_of, latest_table)
 
 
-def fleet_active_flights(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def fleet_active_flights(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                         latest_table: str | None = None) -> DataFrame:
     """Number of active flights."""
-    return dashboard.count_flights(_coverage(spark, tables_dir, as_of))
+    return dashboard.count_flights(_coverage(spark, tables_dir, as_of, latest_table))
 
 
-def fleet_low_load_count(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def fleet_low_load_count(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                         latest_table: str | None = None) -> DataFrame:
     """Number of active flights still loading with under 90% of their bags on the plane."""
-    cov = _coverage(spark, tables_dir, as_of)
+    cov = _coverage(spark, tables_dir, as_of, latest_table)
     return dashboard.count_flights(cov, dashboard.low_load(cov))
 
 
-def fleet_low_carousel_count(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def fleet_low_carousel_count(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                             latest_table: str | None = None) -> DataFrame:
     """Number of active flights unloading with under 90% of their bags on the carousel."""
-    cov = _coverage(spark, tables_dir, as_of)
+    cov = _coverage(spark, tables_dir, as_of, latest_table)
     return dashboard.count_flights(cov, dashboard.low_carousel(cov))
 
 
-def fleet_pre_departure(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def fleet_pre_departure(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                        latest_table: str | None = None) -> DataFrame:
     """Active flights not yet fully loaded and not unloading, least loaded first (100 rows)."""
-    return dashboard.pre_departure(_coverage(spark, tables_dir, as_of))
+    return dashboard.pre_departure(_coverage(spark, tables_dir, as_of, latest_table))
 
 
-def fleet_in_flight(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def fleet_in_flight(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                    latest_table: str | None = None) -> DataFrame:
     """Active flights with bags on the plane and none on the carousel (100 rows)."""
-    return dashboard.in_flight(_coverage(spark, tables_dir, as_of))
+    return dashboard.in_flight(_coverage(spark, tables_dir, as_of, latest_table))
 
 
-def fleet_arrived(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def fleet_arrived(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                  latest_table: str | None = None) -> DataFrame:
     """Active flights with bags on the carousel, least delivered first (100 rows)."""
-    return dashboard.arrived(_coverage(spark, tables_dir, as_of))
+    return dashboard.arrived(_coverage(spark, tables_dir, as_of, latest_table))
 
 
 _COVERAGE = f"""WITH {LATEST_BAGS},

@@ -2,7 +2,8 @@
 
 Each query takes ``(spark, tables_dir)`` and reads ``bag_scans``. Flight-scoped queries restrict
 the latest-bag computation to bags with a scan on the flight (see
-:func:`bagtrail.operators.latest.latest_bags`), so only those bags' scans are shuffled.
+:func:`bagtrail.operators.latest.latest_bags`), so only those bags' scans are shuffled. Given
+``latest_table`` (the ``bag_latest`` table a streaming job keeps), panels read it instead.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bagtrail.functions import vocab
 from bagtrail.operators import dashboard
-from bagtrail.operators.latest import latest_bags
+from bagtrail.plans.serving import dashboard_bags
 from bagtrail.plans.sql import BUCKET, LATEST_BAGS
 from bagtrail.sources import tables
 
@@ -21,46 +22,56 @@ FROM = "2026-03-05 15:00:00"
 TO = "2026-03-12 15:00:00"
 
 
-def _flight_bags(spark: SparkSession, tables_dir: str, flight: str) -> DataFrame:
-    return latest_bags(tables.scans(spark, tables_dir), dashboard.scope_filter(flight=flight))
+def _flight_bags(spark: SparkSession, tables_dir: str, flight: str,
+                 latest_table: str | None = None) -> DataFrame:
+    return dashboard_bags(spark, tables_dir, dashboard.scope_filter(flight=flight),
+                          latest_table=latest_table)
 
 
-def flight_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flight_ids(spark: SparkSession, tables_dir: str, latest_table: str | None = None) -> DataFrame:
     """Every flight some bag's latest scan is on, ascending."""
-    bags = latest_bags(tables.scans(spark, tables_dir), columns=["bag_id", "flight_id"])
+    bags = dashboard_bags(spark, tables_dir, columns=["bag_id", "flight_id"],
+                          latest_table=latest_table)
     return (bags.where(F.col("flight_id").isNotNull()).select("flight_id").distinct()
             .orderBy("flight_id"))
 
 
-def flight_bag_count(spark: SparkSession, tables_dir: str, flight: str = FLIGHT) -> DataFrame:
+def flight_bag_count(spark: SparkSession, tables_dir: str, flight: str = FLIGHT,
+                     latest_table: str | None = None) -> DataFrame:
     """Number of bags whose latest scan is on the flight."""
-    return dashboard.bag_count(_flight_bags(spark, tables_dir, flight))
+    return dashboard.bag_count(_flight_bags(spark, tables_dir, flight, latest_table))
 
 
-def flight_on_plane_pct(spark: SparkSession, tables_dir: str, flight: str = FLIGHT) -> DataFrame:
+def flight_on_plane_pct(spark: SparkSession, tables_dir: str, flight: str = FLIGHT,
+                        latest_table: str | None = None) -> DataFrame:
     """Percentage of the flight's bags last scanned loading onto the aircraft."""
-    return dashboard.stage_share(_flight_bags(spark, tables_dir, flight), vocab.LOAD_EVENT)
+    bags = _flight_bags(spark, tables_dir, flight, latest_table)
+    return dashboard.stage_share(bags, vocab.LOAD_EVENT)
 
 
-def flight_carousel_pct(spark: SparkSession, tables_dir: str, flight: str = FLIGHT) -> DataFrame:
+def flight_carousel_pct(spark: SparkSession, tables_dir: str, flight: str = FLIGHT,
+                        latest_table: str | None = None) -> DataFrame:
     """Percentage of the flight's bags last scanned arriving on the carousel."""
-    return dashboard.stage_share(_flight_bags(spark, tables_dir, flight), vocab.CAROUSEL_EVENT)
+    bags = _flight_bags(spark, tables_dir, flight, latest_table)
+    return dashboard.stage_share(bags, vocab.CAROUSEL_EVENT)
 
 
-def flight_stage_mix(spark: SparkSession, tables_dir: str, flight: str = FLIGHT) -> DataFrame:
+def flight_stage_mix(spark: SparkSession, tables_dir: str, flight: str = FLIGHT,
+                     latest_table: str | None = None) -> DataFrame:
     """The flight's bags in five stage buckets, as one row."""
-    return dashboard.stage_mix(_flight_bags(spark, tables_dir, flight))
+    return dashboard.stage_mix(_flight_bags(spark, tables_dir, flight, latest_table))
 
 
-def flight_stage_totals(spark: SparkSession, tables_dir: str, flight: str = FLIGHT) -> DataFrame:
+def flight_stage_totals(spark: SparkSession, tables_dir: str, flight: str = FLIGHT,
+                        latest_table: str | None = None) -> DataFrame:
     """The flight's bags per non-empty stage bucket, largest first."""
-    return dashboard.stage_totals(_flight_bags(spark, tables_dir, flight))
+    return dashboard.stage_totals(_flight_bags(spark, tables_dir, flight, latest_table))
 
 
 def flight_latest_bags(spark: SparkSession, tables_dir: str, flight: str = FLIGHT,
-                       limit: int = 300) -> DataFrame:
+                       limit: int = 300, latest_table: str | None = None) -> DataFrame:
     """The ``limit`` most recently scanned bags of the flight."""
-    return dashboard.newest_bags(_flight_bags(spark, tables_dir, flight), limit,
+    return dashboard.newest_bags(_flight_bags(spark, tables_dir, flight, latest_table), limit,
                                  ["bag_id", "airport", "event_type", "event_time"])
 
 

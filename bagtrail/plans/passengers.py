@@ -2,7 +2,8 @@
 
 Each query takes ``(spark, tables_dir)`` and reads ``bag_scans``. The scope is a customer id and a
 flight id, where the flight value ``'__all'`` switches the flight filter off. As for flights, the
-scope first selects candidate bags at the Parquet scan, so only their scans are shuffled.
+scope first selects candidate bags at the Parquet scan, so only their scans are shuffled. Given
+``latest_table`` (the ``bag_latest`` table a streaming job keeps), panels read it instead.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from bagtrail.functions.columns import present, stage_bucket
 from bagtrail.operators import dashboard, itinerary
 from bagtrail.operators.latest import latest_bags
 from bagtrail.plans.flights import _MIX, _TOTALS
+from bagtrail.plans.serving import dashboard_bags
 from bagtrail.plans.sql import FLAGGED_STATUS, LATEST_BAGS, LATEST_ITINERARIES
 from bagtrail.sources import tables
 
@@ -24,61 +26,66 @@ FROM = "2026-03-05 15:00:00"
 TO = "2026-03-16 00:00:00"
 
 
-def _scoped_bags(spark: SparkSession, tables_dir: str, customer: str, flight: str) -> DataFrame:
-    return latest_bags(tables.scans(spark, tables_dir),
-                       dashboard.scope_filter(customer=customer, flight=flight))
+def _scoped_bags(spark: SparkSession, tables_dir: str, customer: str, flight: str,
+                 latest_table: str | None = None) -> DataFrame:
+    scope = dashboard.scope_filter(customer=customer, flight=flight)
+    return dashboard_bags(spark, tables_dir, scope, latest_table=latest_table)
 
 
-def passenger_ids(spark: SparkSession, tables_dir: str, limit: int = 500) -> DataFrame:
+def passenger_ids(spark: SparkSession, tables_dir: str, limit: int = 500,
+                  latest_table: str | None = None) -> DataFrame:
     """The passenger picker: the first ``limit`` customer ids that currently have a bag."""
-    bags = latest_bags(tables.scans(spark, tables_dir), columns=["bag_id", "customer_id"])
+    bags = dashboard_bags(spark, tables_dir, columns=["bag_id", "customer_id"],
+                          latest_table=latest_table)
     return (bags.where(present("customer_id")).select("customer_id").distinct()
             .orderBy("customer_id").limit(limit))
 
 
-def passenger_flights(spark: SparkSession, tables_dir: str, customer: str = CUSTOMER) -> DataFrame:
+def passenger_flights(spark: SparkSession, tables_dir: str, customer: str = CUSTOMER,
+                      latest_table: str | None = None) -> DataFrame:
     """The flights the customer's bags are currently on, ascending."""
-    bags = _scoped_bags(spark, tables_dir, customer, vocab.ALL_FLIGHTS)
+    bags = _scoped_bags(spark, tables_dir, customer, vocab.ALL_FLIGHTS, latest_table)
     return (bags.where(F.col("flight_id").isNotNull()).select("flight_id").distinct()
             .orderBy("flight_id"))
 
 
 def passenger_bag_count(spark: SparkSession, tables_dir: str, customer: str = CUSTOMER,
-                        flight: str = FLIGHT) -> DataFrame:
+                        flight: str = FLIGHT, latest_table: str | None = None) -> DataFrame:
     """Number of the customer's bags in scope."""
-    return dashboard.bag_count(_scoped_bags(spark, tables_dir, customer, flight))
+    return dashboard.bag_count(_scoped_bags(spark, tables_dir, customer, flight, latest_table))
 
 
 def passenger_on_plane_pct(spark: SparkSession, tables_dir: str, customer: str = CUSTOMER,
-                           flight: str = FLIGHT) -> DataFrame:
+                           flight: str = FLIGHT, latest_table: str | None = None) -> DataFrame:
     """Percentage of the customer's bags last scanned loading onto the aircraft."""
-    return dashboard.stage_share(_scoped_bags(spark, tables_dir, customer, flight),
+    return dashboard.stage_share(_scoped_bags(spark, tables_dir, customer, flight, latest_table),
                                  vocab.LOAD_EVENT)
 
 
 def passenger_carousel_pct(spark: SparkSession, tables_dir: str, customer: str = CUSTOMER,
-                           flight: str = FLIGHT) -> DataFrame:
+                           flight: str = FLIGHT, latest_table: str | None = None) -> DataFrame:
     """Percentage of the customer's bags last scanned arriving on the carousel."""
-    return dashboard.stage_share(_scoped_bags(spark, tables_dir, customer, flight),
+    return dashboard.stage_share(_scoped_bags(spark, tables_dir, customer, flight, latest_table),
                                  vocab.CAROUSEL_EVENT)
 
 
 def passenger_stage_mix(spark: SparkSession, tables_dir: str, customer: str = CUSTOMER,
-                        flight: str = FLIGHT) -> DataFrame:
+                        flight: str = FLIGHT, latest_table: str | None = None) -> DataFrame:
     """The customer's bags in five stage buckets, as one row."""
-    return dashboard.stage_mix(_scoped_bags(spark, tables_dir, customer, flight))
+    return dashboard.stage_mix(_scoped_bags(spark, tables_dir, customer, flight, latest_table))
 
 
 def passenger_stage_totals(spark: SparkSession, tables_dir: str, customer: str = CUSTOMER,
-                           flight: str = FLIGHT) -> DataFrame:
+                           flight: str = FLIGHT, latest_table: str | None = None) -> DataFrame:
     """The customer's bags per non-empty stage bucket, largest first."""
-    return dashboard.stage_totals(_scoped_bags(spark, tables_dir, customer, flight))
+    return dashboard.stage_totals(_scoped_bags(spark, tables_dir, customer, flight, latest_table))
 
 
 def passenger_bags(spark: SparkSession, tables_dir: str, customer: str = CUSTOMER,
-                   flight: str = FLIGHT, limit: int = 300) -> DataFrame:
+                   flight: str = FLIGHT, limit: int = 300,
+                   latest_table: str | None = None) -> DataFrame:
     """The ``limit`` most recently scanned bags of the customer, with their stage bucket."""
-    bags = _scoped_bags(spark, tables_dir, customer, flight)
+    bags = _scoped_bags(spark, tables_dir, customer, flight, latest_table)
     return dashboard.newest_bags(bags, limit, ["bag_id", "flight_id",
                                                stage_bucket("event_type").alias("stage"),
                                                "airport", "event_type", "event_time"])
