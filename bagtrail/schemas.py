@@ -50,6 +50,11 @@ SCHEDULE_MESSAGE = T.StructType([
     T.StructField("expected_bags", T.IntegerType()),
 ])
 
+# The stored schedule changelog: one decoded version per row with its log position.
+SCHEDULE_TABLE = T.StructType([*SCHEDULE_MESSAGE.fields,
+                               T.StructField("msg_offset", T.LongType()),
+                               T.StructField("published_at", T.TimestampType())])
+
 ASSIGNMENT_MESSAGE = T.StructType([
     T.StructField("bag_id", T.StringType()),
     T.StructField("itinerary_id", T.StringType()),

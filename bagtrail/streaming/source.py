@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagtrail.schemas import SCAN
+from bagtrail.functions.columns import parse_iso_time
+from bagtrail.schemas import SCAN, SCHEDULE_TABLE
 from bagtrail.sources.topics import accepted_scans, decode_scan_messages
 
 
@@ -20,10 +21,10 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hadoop_path).isFile()
 
 
-def scan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """Stream a stored scan table (a folder of files, or a single file) with the scan schema."""
-    reader = spark.readStream.schema(SCAN).format(fmt)
+def _file_stream(spark: SparkSession, path: str, schema, fmt: str,
+                 max_files_per_trigger: int | None) -> DataFrame:
+    """Stream a stored dataset, a folder of files or a single file, with a declared schema."""
+    reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
@@ -32,6 +33,23 @@ def scan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.load(path)
 
 
+def scan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                fmt: str = "parquet") -> DataFrame:
+    """Stream a stored scan table (a folder of files, or a single file) with the scan schema."""
+    return _file_stream(spark, path, SCAN, fmt, max_files_per_trigger)
+
+
+def schedule_stream(spark: SparkSession, path: str, lateness: str = "5 seconds",
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a stored schedule changelog with parsed times and a watermark ``lateness`` behind the
+    departure time, for jobs that window or expire schedule state by departure."""
+    rows = _file_stream(spark, path, SCHEDULE_TABLE, "parquet", max_files_per_trigger)
+    return (rows.withColumn("dep_ts", parse_iso_time("dep_time"))
+            .withColumn("arr_ts", parse_iso_time("arr_time"))
+            .withColumn("cutoff_ts", parse_iso_time("bag_cutoff_time"))
+            .withWatermark("dep_ts", lateness))
+
+
 def kafka_scan_stream(spark: SparkSession, servers: str, topic: str = "bag.scan.events",
                       starting_offsets: str = "earliest",
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
