@@ -20,6 +20,15 @@ from bagtrail.functions.columns import SCAN_ORDER, col, present, valid_scan
 BAG_COLUMNS = ["bag_id", "itinerary_id", "customer_id", "flight_id", "leg_index", "event_type",
                "airport", "event_time", "ingest_time", "attributes"]
 
+# Where a result carries the attribute map, copies equal in every ordered field are told apart by
+# how many attributes they hold (a missing map lowest), so the fuller copy wins.
+ATTRIBUTE_COUNT = "_attribute_count"
+LATEST_ORDER = [*SCAN_ORDER, ATTRIBUTE_COUNT]
+
+
+def with_attribute_count(df: DataFrame) -> DataFrame:
+    return df.withColumn(ATTRIBUTE_COUNT, F.size("attributes"))
+
 
 def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[str] = SCAN_ORDER) -> DataFrame:
     """Keep the row with the greatest ``order`` per ``keys`` (batch)."""
@@ -52,7 +61,11 @@ def latest_bags(scans: DataFrame, scope: Column | None = None,
         candidates = valid.where(scope).select("bag_id").distinct()
         valid = valid.join(candidates, "bag_id", "left_semi")
     order_only = [c for c in SCAN_ORDER if c not in columns]
-    out = top_one(valid.select(*columns, *order_only), ["bag_id"]).select(*columns)
+    rows = valid.select(*columns, *order_only)
+    order = SCAN_ORDER
+    if "attributes" in columns:
+        rows, order = with_attribute_count(rows), LATEST_ORDER
+    out = top_one(rows, ["bag_id"], order).select(*columns)
     if scope is not None:
         out = out.where(scope)
     return out

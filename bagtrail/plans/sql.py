@@ -17,7 +17,8 @@ latest AS (
                                           event_type DESC NULLS LAST,
                                           flight_id DESC NULLS LAST, airport DESC NULLS LAST,
                                           leg_index DESC NULLS LAST, itinerary_id DESC NULLS LAST,
-                                          customer_id DESC NULLS LAST) AS rn
+                                          customer_id DESC NULLS LAST,
+                                          cardinality(attributes) DESC NULLS LAST) AS rn
     FROM bag_scans WHERE {VALID_SCAN}
   ) WHERE rn = 1
 )"""

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from bagtrail.functions.columns import SCAN_ORDER, col, is_flagged, journey_state, to_seconds, valid_scan
 from bagtrail.operators import kpis
-from bagtrail.operators.latest import BAG_COLUMNS, top_one_agg
+from bagtrail.operators.latest import BAG_COLUMNS, LATEST_ORDER, top_one_agg, with_attribute_count
 from bagtrail.schemas import SCAN_COLUMNS
 from bagtrail.streaming.versioned import DELETED, write_version
 
@@ -48,8 +48,8 @@ def start_bag_latest(scans: DataFrame, table: str, checkpoint: str,
     a late scan simply loses the ranking. Times are cut to seconds after ranking.
     """
     order_only = [c for c in SCAN_ORDER if c not in BAG_COLUMNS]
-    latest = top_one_agg(scans.where(valid_scan()).select(*BAG_COLUMNS, *order_only),
-                         ["bag_id"], BAG_COLUMNS)
+    rows = with_attribute_count(scans.where(valid_scan()).select(*BAG_COLUMNS, *order_only))
+    latest = top_one_agg(rows, ["bag_id"], BAG_COLUMNS, LATEST_ORDER)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[to_seconds(c).alias(c) if c in ("event_time", "ingest_time") else c

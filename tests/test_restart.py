@@ -62,7 +62,6 @@ def test_bag_latest_resumes(spark, tables_dir):
     got = read_current(spark, f"{work}/latest", ["bag_id"]).drop("updated_at")
     batch = latest_bags(tables.scans(spark, tables_dir)).select(
         *[to_seconds(c).alias(c) if c in ("event_time", "ingest_time") else c for c in BAG_COLUMNS])
-    got, batch = got.drop("attributes"), batch.drop("attributes")
     same(got.select(*batch.columns), batch)
 
 
