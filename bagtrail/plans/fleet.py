@@ -73,7 +73,7 @@ cov AS (
          count(*) FILTER (WHERE event_type = 'LoadedOnAircraft') AS bags_on_plane,
          count(*) FILTER (WHERE event_type = 'CarouselArrived') AS bags_on_tray
   FROM latest WHERE flight_id IS NOT NULL GROUP BY flight_id
-  HAVING max(event_time) >= TIMESTAMPTZ '{AS_OF}+00' - INTERVAL 7 DAY
+  HAVING max(event_time) >= TIMESTAMPTZ '{AS_OF}+00' - INTERVAL 168 HOUR
 )"""
 
 FLIGHT_COVERAGE_SQL = f"""{_COVERAGE}
