@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bagtrail.functions import vocab
 from bagtrail.operators import dashboard
 from bagtrail.plans.serving import dashboard_bags
-from bagtrail.plans.sql import BUCKET, LATEST_BAGS
+from bagtrail.plans.sql import LATEST_BAGS, STAGE_MIX_TEMPLATE, STAGE_TOTALS_TEMPLATE
 from bagtrail.sources import tables
 
 FLIGHT = "QV1|2026-03-12|HBV->KRT"
@@ -100,19 +100,9 @@ SELECT round_even(100.0 * count(*) FILTER (WHERE event_type = 'CarouselArrived')
                   / nullif(count(*), 0), 1) AS value
 FROM latest WHERE {_SCOPE}"""
 
-_MIX = f"""SELECT count(*) FILTER (WHERE b = 'checked_in') AS checked_in,
-       count(*) FILTER (WHERE b = 'in_transit') AS in_transit,
-       count(*) FILTER (WHERE b = 'on_plane') AS on_plane,
-       count(*) FILTER (WHERE b = 'arrived') AS arrived,
-       count(*) FILTER (WHERE b = 'other') AS other
-FROM (SELECT {BUCKET} AS b FROM latest WHERE {{scope}})"""
+FLIGHT_STAGE_MIX_SQL = f"WITH {LATEST_BAGS}\n" + STAGE_MIX_TEMPLATE.format(scope=_SCOPE)
 
-FLIGHT_STAGE_MIX_SQL = f"WITH {LATEST_BAGS}\n" + _MIX.format(scope=_SCOPE)
-
-_TOTALS = f"""SELECT {BUCKET} AS stage, count(*) AS bags FROM latest WHERE {{scope}}
-GROUP BY 1 ORDER BY bags DESC, stage"""
-
-FLIGHT_STAGE_TOTALS_SQL = f"WITH {LATEST_BAGS}\n" + _TOTALS.format(scope=_SCOPE)
+FLIGHT_STAGE_TOTALS_SQL = f"WITH {LATEST_BAGS}\n" + STAGE_TOTALS_TEMPLATE.format(scope=_SCOPE)
 
 FLIGHT_LATEST_BAGS_SQL = f"""WITH {LATEST_BAGS}
 SELECT bag_id, airport, event_type, timezone('UTC', date_trunc('second', event_time)) AS event_time

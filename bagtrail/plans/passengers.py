@@ -15,9 +15,9 @@ from bagtrail.functions import vocab
 from bagtrail.functions.columns import present, stage_bucket
 from bagtrail.operators import dashboard, itinerary
 from bagtrail.operators.latest import latest_bags
-from bagtrail.plans.flights import _MIX, _TOTALS
 from bagtrail.plans.serving import dashboard_bags
-from bagtrail.plans.sql import FLAGGED_STATUS, LATEST_BAGS, LATEST_ITINERARIES
+from bagtrail.plans.sql import (FLAGGED_STATUS, LATEST_BAGS, LATEST_ITINERARIES,
+                                STAGE_MIX_TEMPLATE, STAGE_TOTALS_TEMPLATE)
 from bagtrail.sources import tables
 
 CUSTOMER = "CUST00000000000"
@@ -132,9 +132,9 @@ SELECT round_even(100.0 * count(*) FILTER (WHERE event_type = 'CarouselArrived')
                   / nullif(count(*), 0), 1) AS value
 FROM latest WHERE {_SCOPE}"""
 
-PASSENGER_STAGE_MIX_SQL = f"WITH {LATEST_BAGS}\n" + _MIX.format(scope=_SCOPE)
+PASSENGER_STAGE_MIX_SQL = f"WITH {LATEST_BAGS}\n" + STAGE_MIX_TEMPLATE.format(scope=_SCOPE)
 
-PASSENGER_STAGE_TOTALS_SQL = f"WITH {LATEST_BAGS}\n" + _TOTALS.format(scope=_SCOPE)
+PASSENGER_STAGE_TOTALS_SQL = f"WITH {LATEST_BAGS}\n" + STAGE_TOTALS_TEMPLATE.format(scope=_SCOPE)
 
 PASSENGER_BAGS_SQL = f"""WITH {LATEST_BAGS}
 SELECT bag_id, flight_id,

@@ -78,3 +78,15 @@ kpi AS (
          CAST(trunc((epoch_us(ws) + 10000000 - epoch_us(max_et)) / 1000000.0) AS BIGINT) AS fresh
   FROM win
 )"""
+
+# Five bucket counts of the latest bags in a scope, as one row; fill in {scope}.
+STAGE_MIX_TEMPLATE = f"""SELECT count(*) FILTER (WHERE b = 'checked_in') AS checked_in,
+       count(*) FILTER (WHERE b = 'in_transit') AS in_transit,
+       count(*) FILTER (WHERE b = 'on_plane') AS on_plane,
+       count(*) FILTER (WHERE b = 'arrived') AS arrived,
+       count(*) FILTER (WHERE b = 'other') AS other
+FROM (SELECT {BUCKET} AS b FROM latest WHERE {{scope}})"""
+
+# Latest bags per non-empty bucket in a scope, largest first; fill in {scope}.
+STAGE_TOTALS_TEMPLATE = f"""SELECT {BUCKET} AS stage, count(*) AS bags FROM latest WHERE {{scope}}
+GROUP BY 1 ORDER BY bags DESC, stage"""
