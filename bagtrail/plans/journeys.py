@@ -338,3 +338,8 @@ def itinerary_rollup(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
 def hub_transfer_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: connecting bags and their median, P90 and longest hub transfer in minutes."""
     return transfers.transfer_time_quantiles(transfers.bag_transfers(tables.scans(spark, tables_dir)))
+
+
+def stage_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stage transition: bags, and median, P90 and longest minutes between the two stages."""
+    return stages.stage_dwell_times(stages.stage_changes(tables.scans(spark, tables_dir)))

@@ -105,3 +105,25 @@ def test_hub_transfer_quantiles_are_nearest_rank_values(spark, tables_dir):
         for q, name in ((0.5, "p50_minutes"), (0.9, "p90_minutes")):
             assert math.isclose(row[name], values[max(math.ceil(q * len(values)) - 1, 0)],
                                 rel_tol=1e-9)
+
+
+def test_stage_dwell_quantiles_are_nearest_rank_values(spark, tables_dir):
+    import math
+
+    changes = journeys.stage_changes(spark, tables_dir).toPandas()
+    changes = changes.sort_values(["bag_id", "leg_index", "changed_at", "event_id"])
+    changes["since"] = changes.groupby(["bag_id", "leg_index"])["changed_at"].shift()
+    steps = changes[changes["from_stage"].notna()].copy()
+    steps["minutes"] = (steps["changed_at"] - steps["since"]).dt.total_seconds() / 60
+    got = {(r["from_stage"], r["to_stage"]): r
+           for r in journeys.stage_dwell_times(spark, tables_dir).collect()}
+    want = steps.groupby(["from_stage", "to_stage"])["minutes"]
+    assert set(got) == set(want.groups)
+    for key, values in want:
+        values = sorted(values)
+        row = got[key]
+        assert row["bags"] == len(values)
+        assert math.isclose(row["max_minutes"], values[-1], rel_tol=1e-9)
+        for q, name in ((0.5, "p50_minutes"), (0.9, "p90_minutes")):
+            assert math.isclose(row[name], values[max(math.ceil(q * len(values)) - 1, 0)],
+                                rel_tol=1e-9)
