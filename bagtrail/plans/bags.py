@@ -13,6 +13,7 @@ from bagtrail.functions.columns import (SCAN_ORDER, after_epoch, attribute, col,
                                         to_seconds, valid_scan)
 from bagtrail.operators import dashboard, itinerary
 from bagtrail.operators.latest import LATEST_ORDER, latest_bags, top_one, with_attribute_count
+from bagtrail.plans.serving import dashboard_bags
 from bagtrail.plans.sql import FLAGGED_STATUS, LATEST_BAGS, LATEST_ITINERARIES, VALID_SCAN
 from bagtrail.sources import tables
 
@@ -63,9 +64,11 @@ def bag_history(spark: SparkSession, tables_dir: str, bag: str = BAG,
                     attribute("terminal").alias("terminal")))
 
 
-def ops_latest_bags(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:
-    """The ``limit`` most recently scanned bags across the operation."""
-    bags = latest_bags(tables.scans(spark, tables_dir))
+def ops_latest_bags(spark: SparkSession, tables_dir: str, limit: int = 50,
+                    latest_table: str | None = None) -> DataFrame:
+    """The ``limit`` most recently scanned bags across the operation; from the ``bag_latest``
+    table when given, a top-k over one row per bag."""
+    bags = dashboard_bags(spark, tables_dir, latest_table=latest_table)
     return dashboard.newest_bags(bags, limit,
                                  ["bag_id", "flight_id", "airport", "event_type", "event_time"])
 
