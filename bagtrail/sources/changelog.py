@@ -13,7 +13,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from bagtrail.functions import vocab
 from bagtrail.functions.columns import col, parse_iso_time, ts_literal
