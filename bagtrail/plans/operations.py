@@ -3,7 +3,8 @@ status table and the three monitors.
 
 KPI windows are 10-second tumbling windows of arrival time (``ingest_time``). Each query takes
 ``(spark, tables_dir)`` and reads ``bag_scans``. Monitors look back two minutes from ``as_of`` and
-filter arrivals before aggregating, so they read only the recent end of the history.
+filter arrivals before aggregating, so they read only the recent end of the history. Given
+``kpi_table`` (the ``flight_kpis`` table the KPI job keeps), the KPI views read it instead.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from bagtrail.functions import vocab
 from bagtrail.functions.columns import format_seconds
 from bagtrail.operators import itinerary, kpis
+from bagtrail.plans.serving import kpi_rows
 from bagtrail.plans.sql import FLAGGED_STATUS, KPI_WINDOWS, LATEST_ITINERARIES
 from bagtrail.sources import tables
 
@@ -21,29 +23,30 @@ AS_OF = "2026-03-12 15:00:00"
 MONITOR_LOOKBACK = "2 MINUTES"
 
 
-def serve_flight_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def serve_flight_kpis(spark: SparkSession, tables_dir: str,
+                      kpi_table: str | None = None) -> DataFrame:
     """Rows of the served flight KPI table."""
-    scans = tables.scans(spark, tables_dir)
-    return kpis.serve_kpis(kpis.flight_kpis(scans, require_flight=True))
+    return kpis.serve_kpis(kpi_rows(spark, tables_dir, kpi_table))
 
 
-def serve_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def serve_alerts(spark: SparkSession, tables_dir: str, kpi_table: str | None = None) -> DataFrame:
     """Rows of the served alerts table."""
-    scans = tables.scans(spark, tables_dir)
-    return kpis.serve_alerts(kpis.flight_kpis(scans, require_flight=True))
+    return kpis.serve_alerts(kpi_rows(spark, tables_dir, kpi_table))
 
 
-def ops_most_missing(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:
+def ops_most_missing(spark: SparkSession, tables_dir: str, limit: int = 50,
+                     kpi_table: str | None = None) -> DataFrame:
     """The ``limit`` KPI windows with the most missing scans."""
-    served = serve_flight_kpis(spark, tables_dir)
+    served = serve_flight_kpis(spark, tables_dir, kpi_table)
     return (served.orderBy(F.col("missing_bags").desc(), F.col("flight_id"), F.col("dep_time"))
             .limit(limit)
             .select("flight_id", "loaded_pct", "missing_bags", "freshness_sec"))
 
 
-def alert_log(spark: SparkSession, tables_dir: str, limit: int = 200) -> DataFrame:
+def alert_log(spark: SparkSession, tables_dir: str, limit: int = 200,
+              kpi_table: str | None = None) -> DataFrame:
     """The ``limit`` newest alerts: creation time as text, severity and payload."""
-    alerts = serve_alerts(spark, tables_dir)
+    alerts = serve_alerts(spark, tables_dir, kpi_table)
     return (alerts.orderBy(F.col("created_at").desc(), F.col("flight_id"))
             .limit(limit)
             .select(format_seconds("created_at").alias("time"), "severity", "payload"))
@@ -62,11 +65,13 @@ def itineraries_at_risk(spark: SparkSession, tables_dir: str, limit: int = 100)
             .select("itinerary_id", "journey_state", "risk_reason", "latest_event_time"))
 
 
-def _recent_windows(spark: SparkSession, tables_dir: str, as_of: str,
-                    require_flight: bool) -> DataFrame:
+def _recent_windows(spark: SparkSession, tables_dir: str, as_of: str, require_flight: bool,
+                    kpi_table: str | None = None) -> DataFrame:
+    recent = kpis.in_lookback("window_end", as_of, MONITOR_LOOKBACK)
+    if kpi_table:
+        return kpi_rows(spark, tables_dir, kpi_table, require_flight).where(recent)
     scans = kpis.recent_ingest(tables.scans(spark, tables_dir), as_of, MONITOR_LOOKBACK)
-    return (kpis.flight_kpis(scans, require_flight=require_flight)
-            .where(kpis.in_lookback("window_end", as_of, MONITOR_LOOKBACK)))
+    return kpis.flight_kpis(scans, require_flight=require_flight).where(recent)
 
 
 def _count_monitor(windows: DataFrame, severity: str) -> DataFrame:
@@ -74,22 +79,24 @@ def _count_monitor(windows: DataFrame, severity: str) -> DataFrame:
     return windows.agg(value.alias("value")).withColumn("firing", F.col("value") > 0)
 
 
-def monitor_critical(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def monitor_critical(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                     kpi_table: str | None = None) -> DataFrame:
     """Number of CRITICAL alerts created in the two minutes before ``as_of``."""
-    windows = _recent_windows(spark, tables_dir, as_of, require_flight=False)
+    windows = _recent_windows(spark, tables_dir, as_of, False, kpi_table)
     return _count_monitor(windows, vocab.SEVERITY_CRITICAL)
 
 
-def monitor_warn(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def monitor_warn(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                 kpi_table: str | None = None) -> DataFrame:
     """Number of WARN alerts created in the two minutes before ``as_of``."""
-    windows = _recent_windows(spark, tables_dir, as_of, require_flight=False)
+    windows = _recent_windows(spark, tables_dir, as_of, False, kpi_table)
     return _count_monitor(windows, vocab.SEVERITY_WARN)
 
 
 def monitor_freshness(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
-                      firing_above_sec: int = 60) -> DataFrame:
+                      firing_above_sec: int = 60, kpi_table: str | None = None) -> DataFrame:
     """Worst served freshness among KPI windows updated in the two minutes before ``as_of``."""
-    windows = _recent_windows(spark, tables_dir, as_of, require_flight=True)
+    windows = _recent_windows(spark, tables_dir, as_of, True, kpi_table)
     served = kpis.serve_kpis(windows)
     value = F.coalesce(F.max("freshness_sec"), F.lit(0)).cast("long")
     return served.agg(value.alias("value")).withColumn("firing", F.col("value") > firing_above_sec)

@@ -1,9 +1,10 @@
-"""Where dashboard panels get their latest-bag rows.
+"""Where dashboard panels get their latest-bag rows and KPI windows.
 
 In production the ``bag_latest`` table kept by the streaming job (see
 :func:`bagtrail.streaming.jobs.start_bag_latest`) is the source: a panel then reads one row per
 bag, filtered at the scan, instead of ranking the whole scan history. Without such a table the
-rows are computed from the scans.
+rows are computed from the scans. The same holds for KPI windows and the ``flight_kpis`` table
+of :func:`bagtrail.streaming.jobs.start_flight_kpis`.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from bagtrail.functions.columns import present
+from bagtrail.operators import kpis
 from bagtrail.operators.latest import BAG_COLUMNS, latest_bags
 from bagtrail.sources import tables
 from bagtrail.streaming.versioned import read_current
@@ -25,3 +28,13 @@ def dashboard_bags(spark: SparkSession, tables_dir: str, scope: Column | None =
         rows = read_current(spark, latest_table, ["bag_id"]).select(*columns)
         return rows if scope is None else rows.where(scope)
     return latest_bags(tables.scans(spark, tables_dir), scope, columns)
+
+
+def kpi_rows(spark: SparkSession, tables_dir: str, kpi_table: str | None = None,
+             require_flight: bool = True) -> DataFrame:
+    """Graded KPI windows: from the ``flight_kpis`` table the KPI job keeps when given, else
+    aggregated from the scans."""
+    if kpi_table:
+        rows = read_current(spark, kpi_table, ["flight_id", "window_start"]).select(*kpis.KPI_COLUMNS)
+        return rows.where(present("flight_id")) if require_flight else rows
+    return kpis.flight_kpis(tables.scans(spark, tables_dir), require_flight=require_flight)

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from bagtrail.plans import bags, fleet, flights, passengers
+from bagtrail.plans import bags, fleet, flights, operations, passengers
 from bagtrail.sources import tables
 from bagtrail.streaming import jobs
 from bagtrail.streaming.source import scan_stream
@@ -35,3 +35,25 @@ def test_panel_from_served_table_matches_scans(spark, tables_dir, latest_table,
         return sorted(rows_of_spark(df), key=lambda r: tuple(str(v) for v in r))
 
     assert rows(panel(spark, tables_dir, latest_table=latest_table)) == rows(panel(spark, tables_dir))
+
+
+@pytest.fixture(scope="module")
+def kpi_table(spark, tables_dir):
+    work = tempfile.mkdtemp(prefix="serving-kpis-")
+    stream = scan_stream(spark, tables.table_path(tables_dir, tables.SCANS))
+    jobs.start_flight_kpis(stream, f"{work}/flight_kpis", f"{work}/alerts",
+                           f"{work}/checkpoint").awaitTermination()
+    return f"{work}/flight_kpis"
+
+
+KPI_VIEWS = [operations.serve_flight_kpis, operations.serve_alerts, operations.ops_most_missing,
+             operations.alert_log, operations.monitor_critical, operations.monitor_warn,
+             operations.monitor_freshness]
+
+
+@pytest.mark.parametrize("view", KPI_VIEWS, ids=[v.__name__ for v in KPI_VIEWS])
+def test_kpi_view_from_served_table_matches_scans(spark, tables_dir, kpi_table, view):
+    def rows(df):
+        return sorted(rows_of_spark(df), key=lambda r: tuple(str(v) for v in r))
+
+    assert rows(view(spark, tables_dir, kpi_table=kpi_table)) == rows(view(spark, tables_dir))
