@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from bagtrail.functions import vocab
 from bagtrail.functions.columns import col, present, ts_literal
 from bagtrail.schemas import RAW_DEPARTURE, SCAN_COLUMNS
+from bagtrail.session import configure
 
 
 def read_raw_departures(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the nested departure board with its declared schema; a missing source fails."""
+    configure(spark)
     reader = spark.read.schema(RAW_DEPARTURE)
     if fmt == "json":
         return reader.option("multiLine", True).json(path)

@@ -2,13 +2,16 @@
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet`` (a single file or a
 folder of part files). Reads declare only the table; Catalyst prunes the columns each query uses
-and pushes its filters into the Parquet scan.
+and pushes its filters into the Parquet scan. All times of the feed are UTC, so reading a table
+pins the session time zone (and the engine's other settings) first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bagtrail.session import configure
+
 SCANS = "bag_scans"
 TOPIC_RECORDS = "topic_records"
 SCHEDULES = "flight_schedules"
@@ -23,6 +26,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    configure(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

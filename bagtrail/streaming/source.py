@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bagtrail.functions.columns import parse_iso_time
 from bagtrail.schemas import SCAN, SCHEDULE_TABLE
+from bagtrail.session import configure
 from bagtrail.sources.topics import accepted_scans, decode_scan_messages
 
 
@@ -24,6 +25,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 def _file_stream(spark: SparkSession, path: str, schema, fmt: str,
                  max_files_per_trigger: int | None) -> DataFrame:
     """Stream a stored dataset, a folder of files or a single file, with a declared schema."""
+    configure(spark)
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -57,6 +59,7 @@ def kafka_scan_stream(spark: SparkSession, servers: str, topic: str = "bag.scan.
 
     Needs the Spark Kafka connector on the classpath.
     """
+    configure(spark)
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
