@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bagtrail.functions import vocab
 from bagtrail.functions.columns import format_seconds
 from bagtrail.operators import itinerary, kpis
-from bagtrail.plans.serving import kpi_rows
+from bagtrail.plans.serving import flagged_itineraries, kpi_rows
 from bagtrail.plans.sql import FLAGGED_STATUS, KPI_WINDOWS, LATEST_ITINERARIES
 from bagtrail.sources import tables
 
@@ -52,15 +52,17 @@ def alert_log(spark: SparkSession, tables_dir: str, limit: int = 200,
             .select(format_seconds("created_at").alias("time"), "severity", "payload"))
 
 
-def serve_itinerary_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def serve_itinerary_status(spark: SparkSession, tables_dir: str,
+                           status_table: str | None = None) -> DataFrame:
     """Rows of the served itinerary status table: flagged itineraries with their risk reason."""
-    status = itinerary.flagged_status(tables.scans(spark, tables_dir))
+    status = flagged_itineraries(spark, tables_dir, status_table)
     return status.withColumn("updated_at", F.current_timestamp())
 
 
-def itineraries_at_risk(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+def itineraries_at_risk(spark: SparkSession, tables_dir: str, limit: int = 100,
+                        status_table: str | None = None) -> DataFrame:
     """The ``limit`` most recent flagged itineraries with state and risk reason."""
-    status = itinerary.flagged_status(tables.scans(spark, tables_dir))
+    status = flagged_itineraries(spark, tables_dir, status_table)
     return (itinerary.newest_status(status, limit)
             .select("itinerary_id", "journey_state", "risk_reason", "latest_event_time"))
 

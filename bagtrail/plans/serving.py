@@ -13,8 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from bagtrail.functions.columns import present
-from bagtrail.operators import kpis
+from pyspark.sql import functions as F
+
+from bagtrail.functions.columns import after_epoch, present, risk_reason, to_seconds
+from bagtrail.operators import itinerary, kpis
 from bagtrail.operators.latest import BAG_COLUMNS, latest_bags
 from bagtrail.sources import tables
 from bagtrail.streaming.versioned import read_current
@@ -38,3 +40,18 @@ def kpi_rows(spark: SparkSession, tables_dir: str, kpi_table: str | None = None,
         rows = read_current(spark, kpi_table, ["flight_id", "window_start"]).select(*kpis.KPI_COLUMNS)
         return rows.where(present("flight_id")) if require_flight else rows
     return kpis.flight_kpis(tables.scans(spark, tables_dir), require_flight=require_flight)
+
+
+def flagged_itineraries(spark: SparkSession, tables_dir: str,
+                        status_table: str | None = None) -> DataFrame:
+    """Served status rows of flagged itineraries: from the notifications table of
+    :func:`bagtrail.streaming.jobs.start_itinerary_status` when given, else from the scans."""
+    if status_table:
+        rows = read_current(spark, status_table, ["itinerary_id"])
+        return (rows.where(present("itinerary_id") & after_epoch("last_event_time"))
+                .select("itinerary_id", "journey_state",
+                        F.col("last_event_type").alias("latest_event"),
+                        to_seconds("last_event_time").alias("latest_event_time"),
+                        F.col("last_airport").alias("connection_airport"),
+                        risk_reason("journey_state").alias("risk_reason")))
+    return itinerary.flagged_status(tables.scans(spark, tables_dir))

@@ -57,3 +57,22 @@ def test_kpi_view_from_served_table_matches_scans(spark, tables_dir, kpi_table,
         return sorted(rows_of_spark(df), key=lambda r: tuple(str(v) for v in r))
 
     assert rows(view(spark, tables_dir, kpi_table=kpi_table)) == rows(view(spark, tables_dir))
+
+
+@pytest.fixture(scope="module")
+def status_table(spark, tables_dir):
+    work = tempfile.mkdtemp(prefix="serving-status-")
+    stream = scan_stream(spark, tables.table_path(tables_dir, tables.SCANS))
+    jobs.start_itinerary_status(stream, f"{work}/status", f"{work}/checkpoint").awaitTermination()
+    return f"{work}/status"
+
+
+def test_itineraries_at_risk_from_served_table_match_scans(spark, tables_dir, status_table):
+    def rows(df):
+        return sorted(rows_of_spark(df), key=lambda r: tuple(str(v) for v in r))
+
+    got = operations.itineraries_at_risk(spark, tables_dir, status_table=status_table)
+    assert rows(got) == rows(operations.itineraries_at_risk(spark, tables_dir))
+    served = operations.serve_itinerary_status(spark, tables_dir, status_table=status_table)
+    assert rows(served.drop("updated_at")) == rows(
+        operations.serve_itinerary_status(spark, tables_dir).drop("updated_at"))
