@@ -71,7 +71,9 @@ def _recent_windows(spark: SparkSession, tables_dir: str, as_of: str, require_fl
                     kpi_table: str | None = None) -> DataFrame:
     recent = kpis.in_lookback("window_end", as_of, MONITOR_LOOKBACK)
     if kpi_table:
-        return kpi_rows(spark, tables_dir, kpi_table, require_flight).where(recent)
+        # The same bound on the window start, a key of the table, reaches the Parquet scan.
+        starts = kpis.in_lookback("window_start", as_of, f"{MONITOR_LOOKBACK} 10 SECONDS")
+        return kpi_rows(spark, tables_dir, kpi_table, require_flight).where(starts & recent)
     scans = kpis.recent_ingest(tables.scans(spark, tables_dir), as_of, MONITOR_LOOKBACK)
     return kpis.flight_kpis(scans, require_flight=require_flight).where(recent)
 
