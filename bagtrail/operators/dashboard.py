@@ -78,13 +78,13 @@ def count_flights(coverage: DataFrame, cond: Column | None = None) -> DataFrame:
     return coverage.agg(agg.cast("long").alias("value"))
 
 
-def low_load(coverage: DataFrame, threshold: float = 0.9) -> Column:
+def low_load(threshold: float = 0.9) -> Column:
     """Still loading: nothing on the carousel, something on the plane, under ``threshold`` loaded."""
     return ((F.col("bags_on_tray") == 0) & (F.col("bags_on_plane") > 0)
             & (F.col("bags_on_plane") / F.col("bags_total") < threshold))
 
 
-def low_carousel(coverage: DataFrame, threshold: float = 0.9) -> Column:
+def low_carousel(threshold: float = 0.9) -> Column:
     """Unloading with under ``threshold`` of the bags on the carousel."""
     return ((F.col("bags_on_tray") > 0)
             & (F.col("bags_on_tray") / F.col("bags_total") < threshold))

@@ -39,14 +39,14 @@ def fleet_low_load_count(spark: SparkSession, tables_dir: str, as_of: str = AS_O
                          latest_table: str | None = None) -> DataFrame:
     """Number of active flights still loading with under 90% of their bags on the plane."""
     cov = _coverage(spark, tables_dir, as_of, latest_table)
-    return dashboard.count_flights(cov, dashboard.low_load(cov))
+    return dashboard.count_flights(cov, dashboard.low_load())
 
 
 def fleet_low_carousel_count(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
                              latest_table: str | None = None) -> DataFrame:
     """Number of active flights unloading with under 90% of their bags on the carousel."""
     cov = _coverage(spark, tables_dir, as_of, latest_table)
-    return dashboard.count_flights(cov, dashboard.low_carousel(cov))
+    return dashboard.count_flights(cov, dashboard.low_carousel())
 
 
 def fleet_pre_departure(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,

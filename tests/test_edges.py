@@ -151,7 +151,7 @@ def test_coverage_edge(spark):
     rows = [{"bag_id": f"B{i}", "event_id": f"e{i}",
              "event_type": "LoadedOnAircraft" if i < 9 else "MakeupArrived"} for i in range(10)]
     cov = dashboard.flight_coverage(latest_bags(scans(spark, *rows)), "2026-03-13 00:00:00")
-    assert dashboard.count_flights(cov, dashboard.low_load(cov)).first()[0] == 0
+    assert dashboard.count_flights(cov, dashboard.low_load()).first()[0] == 0
     assert dashboard.pre_departure(cov).count() == 1 and dashboard.in_flight(cov).count() == 1
 
 
