@@ -343,3 +343,35 @@ def hub_transfer_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stage transition: bags, and median, P90 and longest minutes between the two stages."""
     return stages.stage_dwell_times(stages.stage_changes(tables.scans(spark, tables_dir)))
+
+
+# Nearest-rank quantile of a group's values: the smallest value with at least a share q at or
+# below it (what percentile_approx returns when a group fits its accuracy).
+def _nearest_rank(values: str, q: float) -> str:
+    return (f"list_sort(list({values}))"
+            f"[CAST(greatest(ceil({q} * count(*)), 1) AS BIGINT)]")
+
+
+HUB_TRANSFER_TIMES_SQL = f"""WITH f AS (
+  SELECT bag_id,
+         min(event_time) FILTER (WHERE leg_index = 0 AND event_type = 'Offloaded') AS off,
+         min(event_time) FILTER (WHERE leg_index = 1 AND event_type = 'MakeupArrived') AS mk
+  FROM bag_scans WHERE {_VALID} GROUP BY bag_id
+),
+t AS (SELECT CAST(timezone('UTC', off) AS DATE) AS transfer_date,
+             (epoch_us(mk) - epoch_us(off)) / 60000000.0 AS m
+      FROM f WHERE off IS NOT NULL AND mk IS NOT NULL AND mk >= off)
+SELECT transfer_date, count(*) AS bags, {_nearest_rank('m', 0.5)} AS p50_minutes,
+       {_nearest_rank('m', 0.9)} AS p90_minutes, max(m) AS max_minutes
+FROM t GROUP BY transfer_date"""
+
+STAGE_DWELL_TIMES_SQL = f"""WITH c AS ({STAGE_CHANGES_SQL}),
+steps AS (
+  SELECT from_stage, to_stage,
+         (epoch_us(changed_at) - epoch_us(lag(changed_at) OVER (
+            PARTITION BY bag_id, leg_index ORDER BY changed_at, event_id))) / 60000000.0 AS m
+  FROM c
+)
+SELECT from_stage, to_stage, count(*) AS bags, {_nearest_rank('m', 0.5)} AS p50_minutes,
+       {_nearest_rank('m', 0.9)} AS p90_minutes, max(m) AS max_minutes
+FROM steps WHERE from_stage IS NOT NULL GROUP BY from_stage, to_stage"""

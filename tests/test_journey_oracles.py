@@ -21,6 +21,8 @@ CASES = [
     ("bag_connections", journeys.bag_connections, journeys.BAG_CONNECTIONS_SQL),
     ("connection_risk", journeys.connection_risk, journeys.CONNECTION_RISK_SQL),
     ("invalid_scan_counts", journeys.invalid_scan_counts, journeys.INVALID_SCAN_COUNTS_SQL),
+    ("hub_transfer_times", journeys.hub_transfer_times, journeys.HUB_TRANSFER_TIMES_SQL),
+    ("stage_dwell_times", journeys.stage_dwell_times, journeys.STAGE_DWELL_TIMES_SQL),
 ]
 
 
