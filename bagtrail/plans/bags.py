@@ -20,11 +20,15 @@ from bagtrail.sources import tables
 BAG = "BAG00000000000"
 
 
-def bag_ids(spark: SparkSession, tables_dir: str, limit: int = 500) -> DataFrame:
-    """The bag picker: the first ``limit`` bag ids with a valid scan, ascending."""
-    scans = tables.scans(spark, tables_dir)
-    return (scans.where(valid_scan()).select("bag_id").distinct()
-            .orderBy("bag_id").limit(limit))
+def bag_ids(spark: SparkSession, tables_dir: str, limit: int = 500,
+            latest_table: str | None = None) -> DataFrame:
+    """The bag picker: the first ``limit`` bag ids with a valid scan, ascending; from the
+    ``bag_latest`` table (one row per valid bag) when given."""
+    if latest_table:
+        ids = dashboard_bags(spark, tables_dir, columns=["bag_id"], latest_table=latest_table)
+    else:
+        ids = tables.scans(spark, tables_dir).where(valid_scan()).select("bag_id").distinct()
+    return ids.orderBy("bag_id").limit(limit)
 
 
 def bag_state(spark: SparkSession, tables_dir: str, bag: str = BAG) -> DataFrame:

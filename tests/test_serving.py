@@ -26,7 +26,7 @@ PANELS = [flights.flight_ids, flights.flight_bag_count, flights.flight_stage_mix
           flights.flight_stage_totals, flights.flight_latest_bags, fleet.flight_coverage,
           fleet.fleet_pre_departure, fleet.fleet_arrived, passengers.passenger_ids,
           passengers.passenger_flights, passengers.passenger_on_plane_pct,
-          passengers.passenger_bags, bags.ops_latest_bags]
+          passengers.passenger_bags, bags.ops_latest_bags, bags.bag_ids]
 
 
 @pytest.mark.parametrize("panel", PANELS, ids=[p.__name__ for p in PANELS])
