@@ -13,7 +13,7 @@ from bagtrail.functions.columns import (SCAN_ORDER, after_epoch, attribute, col,
                                         to_seconds, valid_scan)
 from bagtrail.operators import dashboard, itinerary
 from bagtrail.operators.latest import LATEST_ORDER, latest_bags, top_one, with_attribute_count
-from bagtrail.plans.serving import dashboard_bags
+from bagtrail.plans.serving import dashboard_bags, flagged_itineraries
 from bagtrail.plans.sql import FLAGGED_STATUS, LATEST_BAGS, LATEST_ITINERARIES, VALID_SCAN
 from bagtrail.sources import tables
 
@@ -41,11 +41,17 @@ def bag_state(spark: SparkSession, tables_dir: str, bag: str = BAG) -> DataFrame
                     "attributes"))
 
 
-def bag_itinerary(spark: SparkSession, tables_dir: str, bag: str = BAG) -> DataFrame:
-    """Served status of the itinerary of one bag's latest scan, when that itinerary is flagged."""
+def bag_itinerary(spark: SparkSession, tables_dir: str, bag: str = BAG,
+                  status_table: str | None = None) -> DataFrame:
+    """Served status of the itinerary of one bag's latest scan, when that itinerary is flagged;
+    from the itinerary job's notifications table when given."""
     scans = tables.scans(spark, tables_dir)
     latest = latest_bags(scans, col("bag_id") == F.lit(bag), ["bag_id", "itinerary_id"])
-    of_bag = scans.join(latest.select("itinerary_id"), "itinerary_id", "left_semi")
+    wanted = latest.select("itinerary_id")
+    if status_table:
+        status = flagged_itineraries(spark, tables_dir, status_table)
+        return status.join(wanted, "itinerary_id", "left_semi").select(*itinerary.STATUS_COLUMNS)
+    of_bag = scans.join(wanted, "itinerary_id", "left_semi")
     return itinerary.flagged_status(of_bag).select(*itinerary.STATUS_COLUMNS)
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from bagtrail.functions import vocab
 from bagtrail.functions.columns import present, stage_bucket
 from bagtrail.operators import dashboard, itinerary
-from bagtrail.operators.latest import latest_bags
-from bagtrail.plans.serving import dashboard_bags
+from bagtrail.plans.serving import dashboard_bags, flagged_itineraries
 from bagtrail.plans.sql import (FLAGGED_STATUS, LATEST_BAGS, LATEST_ITINERARIES,
                                 STAGE_MIX_TEMPLATE, STAGE_TOTALS_TEMPLATE)
 from bagtrail.sources import tables
@@ -92,12 +91,18 @@ def passenger_bags(spark: SparkSession, tables_dir: str, customer: str = CUSTOME
 
 
 def passenger_itineraries(spark: SparkSession, tables_dir: str, customer: str = CUSTOMER,
-                          flight: str = FLIGHT, limit: int = 50) -> DataFrame:
-    """Served status of the flagged itineraries of the customer's bags, newest first."""
-    scans = tables.scans(spark, tables_dir)
-    bags = latest_bags(scans, dashboard.scope_filter(customer=customer, flight=flight),
-                       ["bag_id", "customer_id", "flight_id", "itinerary_id"])
-    scoped = scans.join(bags.select("itinerary_id").distinct(), "itinerary_id", "left_semi")
+                          flight: str = FLIGHT, limit: int = 50, latest_table: str | None = None,
+                          status_table: str | None = None) -> DataFrame:
+    """Served status of the flagged itineraries of the customer's bags, newest first; from the
+    served bag_latest and notifications tables when given."""
+    scope = dashboard.scope_filter(customer=customer, flight=flight)
+    bags = dashboard_bags(spark, tables_dir, scope,
+                          ["bag_id", "customer_id", "flight_id", "itinerary_id"], latest_table)
+    wanted = bags.select("itinerary_id").distinct()
+    if status_table:
+        status = flagged_itineraries(spark, tables_dir, status_table)
+        return itinerary.newest_status(status.join(wanted, "itinerary_id", "left_semi"), limit)
+    scoped = tables.scans(spark, tables_dir).join(wanted, "itinerary_id", "left_semi")
     return itinerary.newest_status(itinerary.flagged_status(scoped), limit)
 
 

@@ -76,3 +76,15 @@ def test_itineraries_at_risk_from_served_table_match_scans(spark, tables_dir, st
     served = operations.serve_itinerary_status(spark, tables_dir, status_table=status_table)
     assert rows(served.drop("updated_at")) == rows(
         operations.serve_itinerary_status(spark, tables_dir).drop("updated_at"))
+
+
+def test_itinerary_lookups_from_served_tables_match_scans(spark, tables_dir, latest_table,
+                                                          status_table):
+    def rows(df):
+        return sorted(rows_of_spark(df), key=lambda r: tuple(str(v) for v in r))
+
+    assert rows(bags.bag_itinerary(spark, tables_dir, status_table=status_table)) == rows(
+        bags.bag_itinerary(spark, tables_dir))
+    served = passengers.passenger_itineraries(spark, tables_dir, latest_table=latest_table,
+                                              status_table=status_table)
+    assert rows(served) == rows(passengers.passenger_itineraries(spark, tables_dir))
