@@ -47,9 +47,7 @@ def flight_snapshot(schedules: DataFrame, scans: DataFrame, as_of: str | dt.date
     per_bag = (visible.groupBy("flight_id", "bag_id")
                .agg(F.max(stage_rank("event_type")).alias("rank"),
                     F.max("event_time").alias("_last")))
-    funnel = funnel_counts(per_bag)
-    last = per_bag.groupBy("flight_id").agg(F.max("_last").alias("_last"))
-    stats = funnel.join(last, "flight_id")
+    stats = funnel_counts(per_bag, F.max("_last").alias("_last"))
     zero = {name: 0 for name in FUNNEL_NAMES}
     return (schedules.select("flight_id", "expected_bags")
             .join(stats, "flight_id", "left")
@@ -120,7 +118,8 @@ def upcoming_flights(schedules: DataFrame, scans: DataFrame, as_of: str | dt.dat
     """Flights departing in ``[as_of, as_of + hours]``, most missing bags first."""
     now = ts_literal(as_of)
     window = col("dep_ts").between(now, now + F.make_interval(hours=F.lit(hours)))
-    flights = _with_loaded(schedules.where(window), scans, as_of)
+    departing = schedules.where(window)
+    flights = _with_loaded(departing, scans.join(departing.select("flight_id"), "flight_id", "left_semi"), as_of)
     return (flights.select("flight_id", "dep_ts", "expected_bags", "loaded",
                            _missing(F.col("expected_bags"), F.col("loaded")).alias("missing"),
                            ratio(F.col("loaded"), F.col("expected_bags")).alias("loaded_pct"))
@@ -146,9 +145,10 @@ def load_progress(schedules_log: DataFrame, scans: DataFrame, flight: str,
                           & col("event_type").isin(vocab.LOADED_OR_LATER_EVENTS)
                           & (col("ingest_time") <= hi))
               .groupBy("bag_id").agg(F.min("ingest_time").alias("first_in")))
-    # A bag first counted at the first minute at or after its arrival.
-    ceil = F.timestamp_seconds(F.ceil(F.unix_micros("first_in") / F.lit(60_000_000)) * 60)
-    counts = (firsts.select(F.greatest(ceil, lo).alias("ts"))
+    # A bag is first counted at the first step from ``start`` at or after its arrival.
+    steps = F.ceil((F.unix_micros("first_in") - F.unix_micros(lo)) / F.lit(60_000_000))
+    step = F.timestamp_micros(F.unix_micros(lo) + F.greatest(steps, F.lit(0)) * 60_000_000)
+    counts = (firsts.select(step.alias("ts"))
               .groupBy("ts").agg(F.count(F.lit(1)).alias("n")))
     versions = (schedules_log.where((col("flight_id") == F.lit(flight)) & (col("published_at") <= hi))
                 .select(F.col("published_at").alias("ts"), F.lit(0).alias("_kind"),

@@ -6,12 +6,16 @@ Each query takes ``(spark, tables_dir)`` and reads the tables it names.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bagtrail.operators import schedule
 from bagtrail.session import new_run_dir
 from bagtrail.sources import changelog, sinks, tables, topics
 
+log = logging.getLogger(__name__)
+
 START = "2026-03-09"
 NOW = "2026-03-12 12:00:00"
 PREVIOUS = "2026-03-12 14:00:30"
@@ -30,12 +34,20 @@ def assignment_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current value per key of the schedule and assignment topics, deletes honoured."""
-    return changelog.topic_snapshot(tables.topic_records(spark, tables_dir))
+    folder = f"{new_run_dir(spark, 'topic_snapshot')}/snapshot"
+    snapshot = changelog.topic_snapshot(tables.topic_records(spark, tables_dir))
+    changelog.write_snapshot(snapshot, folder)
+    return spark.read.schema(snapshot.schema).parquet(folder).select(*snapshot.columns)
 
 
 def scan_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scan messages decoded into typed rows; rejected messages give no row."""
-    return topics.accepted_scans(topics.decode_scan_messages(tables.topic_records(spark, tables_dir)))
+    """Scan messages decoded into typed rows and written as a table, which is returned; rejected
+    messages are written beside it with their reason, and both counts are logged."""
+    folder = new_run_dir(spark, "scan_ingest")
+    counts = topics.ingest_scan_messages(tables.topic_records(spark, tables_dir), f"{folder}/scans",
+                                         f"{folder}/rejected")
+    log.info("scan messages: %d accepted, %d rejected", counts.accepted, counts.rejected)
+    return spark.read.parquet(f"{folder}/scans")
 
 
 def export_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,9 +150,10 @@ JOIN l ON l.bag_id = g.bag_id AND l.leg_index = g.leg_index AND l.rn = 1"""
 STAGE_CHANGES_SQL = f"""WITH d AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time,
                    event_time, leg_index NULLS LAST, bag_id NULLS LAST, event_type NULLS FIRST,
-                   flight_id NULLS FIRST, airport NULLS FIRST) AS rn FROM bag_scans) WHERE rn = 1
+                   flight_id NULLS FIRST, airport NULLS FIRST) AS rn
+                 FROM bag_scans WHERE {_VALID} AND leg_index IS NOT NULL) WHERE rn = 1
 ),
-s AS (SELECT *, {_RANK} AS rank FROM d WHERE {_VALID} AND leg_index IS NOT NULL),
+s AS (SELECT *, {_RANK} AS rank FROM d),
 r AS (SELECT *, max(rank) OVER (PARTITION BY bag_id, leg_index ORDER BY {_ORDER_ASC}
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
       FROM s)

@@ -12,13 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from bagtrail.functions.columns import after_epoch, present, risk_reason, to_seconds
 from bagtrail.operators import itinerary, kpis
 from bagtrail.operators.latest import BAG_COLUMNS, latest_bags
 from bagtrail.sources import tables
+from bagtrail.streaming.jobs import read_flight_kpis
 from bagtrail.streaming.versioned import read_current
 
 
@@ -37,7 +37,7 @@ def kpi_rows(spark: SparkSession, tables_dir: str, kpi_table: str | None = None,
     """Graded KPI windows: from the ``flight_kpis`` table the KPI job keeps when given, else
     aggregated from the scans."""
     if kpi_table:
-        rows = read_current(spark, kpi_table, ["flight_id", "window_start"]).select(*kpis.KPI_COLUMNS)
+        rows = read_flight_kpis(spark, kpi_table)
         return rows.where(present("flight_id")) if require_flight else rows
     return kpis.flight_kpis(tables.scans(spark, tables_dir), require_flight=require_flight)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +23,7 @@ from bagtrail.functions.columns import SCAN_ORDER, col, is_flagged, journey_stat
 from bagtrail.operators import kpis
 from bagtrail.operators.latest import BAG_COLUMNS, LATEST_ORDER, top_one_agg, with_attribute_count
 from bagtrail.schemas import SCAN_COLUMNS
-from bagtrail.streaming.versioned import DELETED, write_version
+from bagtrail.streaming.versioned import DELETED, VERSION, write_version
 
 Trigger = Mapping[str, object]
 REPLAY: Trigger = {"availableNow": True}
@@ -62,33 +62,55 @@ def start_bag_latest(scans: DataFrame, table: str, checkpoint: str,
 
 # -- flight KPIs and alerts -----------------------------------------------------------------------
 
+KPI_KEYS = ["flight_id", "window_start", "window_end"]
+
+
+def merge_kpi_parts(parts: DataFrame) -> DataFrame:
+    """Graded KPI windows from the partial counts that the micro-batches wrote."""
+    merged = parts.groupBy(*KPI_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("events", "loaded", "missing")],
+        F.max("latest_event_time").alias("latest_event_time"))
+    return kpis.with_severity(merged)
+
+
+def read_flight_kpis(spark: SparkSession, table: str) -> DataFrame:
+    """The ``flight_kpis`` table that :func:`start_flight_kpis` keeps, one row per flight and window."""
+    return merge_kpi_parts(spark.read.parquet(table))
+
+
 def start_flight_kpis(scans: DataFrame, kpi_table: str, alert_table: str, checkpoint: str,
-                      trigger: Trigger = REPLAY, lateness: str = "10 minutes",
-                      width: str = "10 seconds", processing_time: bool = False) -> StreamingQuery:
+                      trigger: Trigger = REPLAY, width: str = "10 seconds",
+                      processing_time: bool = False) -> StreamingQuery:
     """Per flight and tumbling arrival window: counts, freshness and severity into the KPI table,
-    and the windows that are not OK into the alerts table, both from the same micro-batch so the
-    two always agree window by window.
+    and the windows that are not OK into the alerts table.
 
     Arrival time (``ingest_time``) drives the windows, so a replay gives the live answer; with
     ``processing_time`` the windows follow the clock of the job instead (column ``proc_time``).
-    ``lateness`` bounds how far behind the newest arrival a scan may still arrive and be counted,
-    which also bounds the state kept.
+    Every scan counts, however late: each micro-batch writes its own partial counts, and readers add
+    them up (:func:`read_flight_kpis`), so the job keeps no state. Alerts are graded anew for the
+    windows that a batch touches, from all counts up to that batch.
     """
     time_column = "ingest_time"
     if processing_time:
         time_column = "proc_time"
         scans = scans.withColumn(time_column, F.current_timestamp())
-    windows = kpis.window_kpis(scans.withWatermark(time_column, lateness), time_column, width)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        graded = kpis.with_severity(batch).persist()
+        own = kpis.window_kpis(batch, time_column, width).persist()
         try:
-            write_version(graded, batch_id, kpi_table)
-            write_version(kpis.window_alerts(graded), batch_id, alert_table)
+            span = own.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+            if span["lo"] is None:
+                return
+            write_version(own, batch_id, kpi_table)
         finally:
-            graded.unpersist()
-
-    return _start(windows, checkpoint, trigger, "update", write)
+            own.unpersist()
+        parts = batch.sparkSession.read.parquet(kpi_table)
+        touched = parts.where(F.col(VERSION) == batch_id)
+        known = parts.where((F.col(VERSION) <= batch_id) & F.col("window_start").between(span["lo"], span["hi"]))
+        graded = merge_kpi_parts(known.join(touched.select(*KPI_KEYS), KPI_KEYS, "left_semi"))
+        write_version(kpis.window_alerts(graded), batch_id, alert_table)
+
+    return _start(scans, checkpoint, trigger, "append", write)
 
 
 def start_event_time_kpis(scans: DataFrame, table: str, checkpoint: str,

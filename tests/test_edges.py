@@ -194,3 +194,25 @@ def test_active_flights_fall_back_to_the_next_departures(spark):
     early = sched.unionByName(spark.createDataFrame(
         [("W", "HBV", "KRT", now + dt.timedelta(minutes=30), None, None, 1)], sched.schema))
     assert [r[0] for r in schedule.active_flights(early, now).collect()] == ["W"]
+
+
+def test_stage_change_comes_from_the_first_valid_copy(spark):
+    """Made-up scans: an invalid copy of an event arrives before the valid one."""
+    t = dt.datetime(2026, 3, 9, 12)
+    later = t + dt.timedelta(minutes=5)
+    row = dict.fromkeys(f.name for f in SCAN.fields) | {
+        "event_id": "e1", "leg_index": 0, "event_time": t, "ingest_time": t, "event_type": "CheckedIn"}
+    scans = spark.createDataFrame([row, row | {"bag_id": "B1", "ingest_time": later}], SCAN)
+    assert [(r.bag_id, r.event_id) for r in stages.stage_changes(scans).collect()] == [("B1", "e1")]
+
+
+def test_load_progress_counts_from_any_start(spark):
+    """Made-up scans: a bag loaded before the first step counts at once, one loaded later at its step."""
+    t = dt.datetime(2026, 3, 9, 11, 0, 30)
+    row = dict.fromkeys(f.name for f in SCAN.fields) | {"flight_id": "F", "event_type": "LoadedOnAircraft"}
+    times = {"B1": t - dt.timedelta(minutes=3), "B2": t + dt.timedelta(seconds=70)}
+    scans = spark.createDataFrame([row | {"event_id": b, "bag_id": b, "event_time": x, "ingest_time": x}
+                                   for b, x in times.items()], SCAN)
+    log = spark.createDataFrame([("F", 2, 1, t)], "flight_id string, expected_bags int, msg_offset long, published_at timestamp")
+    got = cutoffs.load_progress(log, scans, "F", t, t + dt.timedelta(minutes=3)).collect()
+    assert [r.loaded for r in got] == [1, 1, 2, 2]

@@ -68,7 +68,7 @@ def test_bag_latest_resumes(spark, tables_dir):
 def test_flight_kpis_resume(spark, tables_dir):
     work = _two_phase(spark, tables_dir, lambda s, c, w: jobs.start_flight_kpis(
         s, f"{w}/kpis", f"{w}/alerts", c))
-    got = read_current(spark, f"{work}/kpis", ["flight_id", "window_start"])
+    got = jobs.read_flight_kpis(spark, f"{work}/kpis")
     want = kpis.flight_kpis(tables.scans(spark, tables_dir))
     same(got.select(*want.columns), want)
     alerts = read_current(spark, f"{work}/alerts", ["flight_id", "window_start"])
@@ -100,3 +100,20 @@ def test_stream_dedupe_resumes(spark, tables_dir):
     got = spark.read.parquet(f"{work}/dedupe").select("event_id", "ingest_time")
     want = dedupe_events(tables.scans(spark, tables_dir)).select("event_id", "ingest_time")
     same(got, want)
+
+
+def test_flight_kpis_count_scans_in_any_arrival_order(spark, tables_dir):
+    """Files that arrive newest first, one to a micro-batch, give the batch result."""
+    work = tempfile.mkdtemp(prefix="kpi-order-")
+    scans = tables.scans(spark, tables_dir)
+    lo, hi = scans.agg(F.unix_seconds(F.min("ingest_time")), F.unix_seconds(F.max("ingest_time"))).first()
+    for k in reversed(range(4)):
+        part = F.floor(4 * (F.unix_seconds("ingest_time") - lo) / (hi - lo + 1)) == k
+        scans.where(part).coalesce(1).write.mode("append").parquet(f"{work}/scans")
+        jobs.start_flight_kpis(scan_stream(spark, f"{work}/scans"), f"{work}/kpis", f"{work}/alerts",
+                               f"{work}/checkpoint").awaitTermination()
+    want = kpis.flight_kpis(scans)
+    same(jobs.read_flight_kpis(spark, f"{work}/kpis"), want)
+    alerts = read_current(spark, f"{work}/alerts", ["flight_id", "window_start"])
+    same(alerts.select("flight_id", "window_start", "severity", "missing"),
+         kpis.window_alerts(want).select("flight_id", "window_start", "severity", "missing"))
