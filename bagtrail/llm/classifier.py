@@ -13,8 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagtrail.llm.common import BROADCAST_ROWS, stage, words
-from bagtrail.session import new_run_dir
+from bagtrail.llm.common import BROADCAST_ROWS, run_dir, stage, words
 
 # Labelled texts that the classifier is fitted on, about. Site statistics use all labels.
 SAMPLE = 20_000
@@ -74,7 +73,7 @@ def score_documents(documents: DataFrame, labels: DataFrame, *, host_col: str =
     by their site and as empty; null hosts and paths are sites like any other. If all labels agree, or there
     are none, only the sites count. Repeated rows are repeated.
     """
-    folder = new_run_dir(documents.sparkSession, "classifier")
+    folder = run_dir(documents.sparkSession, "classifier")
     labels = stage(labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id").agg(
         F.min("good").cast("int").alias("good")), f"{folder}/labels")
     site = F.struct(F.col(host_col).cast("string").alias("host"), F.col(path_col).cast("string").alias("path"))

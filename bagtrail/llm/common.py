@@ -7,9 +7,11 @@ import re
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
+
+from bagtrail.session import new_run_dir
 
 # A word is a maximal run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,8 +52,23 @@ def join_ids(df: DataFrame, ids: DataFrame, keys: list[str], how: str, rows: int
     return df.join(renamed, condition, how).drop(*[f"__{k}" for k in keys])
 
 
-def number_rows(df: DataFrame, folder: str) -> DataFrame:
-    """A staged copy whose column ``_row`` tells every row apart, repeated ones too."""
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new shared folder for one run; texts go to Python in batches small enough for long ones."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    return new_run_dir(spark, job)
+
+
+def number_rows(df: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
+    """Add ``_row``, a number that tells every row apart, repeated ones too.
+
+    The ids serve if they are whole numbers and none is null or repeated, which needs no copy of the
+    texts. Otherwise the rows are numbered and staged, so that the numbers stay with them.
+    """
+    if df.schema[id_col].dataType in (LongType(), IntegerType()):
+        again = df.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull())
+        if again.isEmpty():
+            return df.withColumn("_row", F.col(id_col).cast("long"))
     return stage(df.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
 
 

@@ -15,8 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bagtrail.llm.common import cut_words, number_rows, stage, words
-from bagtrail.session import new_run_dir
+from bagtrail.llm.common import cut_words, number_rows, run_dir, stage, words
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -148,7 +147,7 @@ def mix_report(documents: DataFrame) -> DataFrame:
     Null and empty texts have size zero and are never taken; null is a source of its own; repeated rows
     count each.
     """
-    folder = new_run_dir(documents.sparkSession, "mixing")
+    folder = run_dir(documents.sparkSession, "mixing")
     sizes = stage(sized(documents.withColumn("_row", F.monotonically_increasing_id()), "doc_id"), f"{folder}/sizes")
     texts, taken = draw_mix(sizes, folder)
     totals = taken.groupBy("_row").agg(F.sum("n_words").alias("taken"))
@@ -161,7 +160,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 
     A text that a pass takes in part is cut to the stretches taken.
     """
-    folder = new_run_dir(documents.sparkSession, "mixing")
+    folder = run_dir(documents.sparkSession, "mixing")
     rows = number_rows(documents, folder)
     sizes = stage(sized(rows, "_row"), f"{folder}/sizes")
     texts, taken = draw_mix(sizes, folder)

@@ -19,8 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bagtrail.llm.common import stage
-from bagtrail.session import new_run_dir
+from bagtrail.llm.common import run_dir, stage
 
 # Vectors that the codebooks and the reach are fitted on, about; all are indexed.
 SAMPLE = 20_000
@@ -87,7 +86,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 10, id_col: str
     query's own id is no result. Unusable vectors (see ``usable``) take no part, as queries or results.
     """
     spark = vectors.sparkSession
-    folder = new_run_dir(spark, "neighbours")
+    folder = run_dir(spark, "neighbours")
     schema = "query_id long, rank int, vec_id long, score double"
     entries, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
     length = entries.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()

@@ -12,8 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagtrail.llm.common import cut_words, number_rows, stage, words
-from bagtrail.session import new_run_dir
+from bagtrail.llm.common import cut_words, number_rows, run_dir, stage, words
 
 CAPACITY = 2048
 # Pieces of one source that a sequence may hold, at most 15; of a duplicate cluster it holds one.
@@ -89,7 +88,7 @@ def pack_documents(documents: DataFrame, cluster: Column) -> DataFrame:
     into pieces; null and empty texts hold nothing to pack and are left out; a null source counts as a
     source; repeated rows are packed each.
     """
-    folder = new_run_dir(documents.sparkSession, "packing")
+    folder = run_dir(documents.sparkSession, "packing")
     rows = number_rows(documents.select("doc_id", "source", "text", cluster.alias("_cluster")), folder)
     places = stage(place_pieces(rows, F.col("_cluster"), folder), f"{folder}/places")
     packed = rows.join(places.hint("shuffle_hash"), "_row")

@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagtrail.llm.common import join_ids, let, number_rows, stage, words
-from bagtrail.session import new_run_dir
+from bagtrail.llm.common import join_ids, let, number_rows, run_dir, stage, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
@@ -131,13 +130,13 @@ def quality_verdicts(documents: DataFrame, keep: list[str]) -> DataFrame:
     Null texts have no words and fail; null languages and sources form groups like any other.
     Repeated rows are judged alike and all returned.
     """
-    folder = new_run_dir(documents.sparkSession, "quality")
+    folder = run_dir(documents.sparkSession, "quality")
     return judge(stage(measure(documents, keep), f"{folder}/stats"), folder)
 
 
 def keep_fit(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the quality rules keep."""
-    folder = new_run_dir(documents.sparkSession, "quality-filter")
+    folder = run_dir(documents.sparkSession, "quality-filter")
     rows = number_rows(documents, folder)
     rejected = stage(quality_verdicts(rows, ["_row"]).where("NOT kept").select("_row"), f"{folder}/rejected")
     return join_ids(rows, rejected, ["_row"], "left_anti").select(*documents.columns)

@@ -12,8 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagtrail.llm.common import join_ids, stage
-from bagtrail.session import new_run_dir
+from bagtrail.llm.common import join_ids, run_dir, stage
 
 
 class Rule(NamedTuple):
@@ -72,7 +71,7 @@ def scan_versions(versions: DataFrame, ledger: str, *, path: str = "path", text:
     are repeated, null paths are kept, null texts count as empty.
     """
     spark = versions.sparkSession
-    run = new_run_dir(spark, "secret-scan")
+    run = run_dir(spark, "secret-scan")
     version = f"{abs(hash_rules(rules)):016x}"
     texts = versions.select(F.col(path).alias("path"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = texts.withColumn("blob", F.unhex(F.sha2(F.col("text"), 256)))
@@ -125,4 +124,4 @@ def secret_report(documents: DataFrame, ledger: str) -> DataFrame:
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document, through a new ledger."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return secret_report(documents, f"{new_run_dir(spark, 'secret-ledger')}/ledger")
+    return secret_report(documents, f"{run_dir(spark, 'secret-ledger')}/ledger")

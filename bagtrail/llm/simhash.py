@@ -17,9 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagtrail.llm.common import join_ids, number_rows, stage
+from bagtrail.llm.common import join_ids, number_rows, run_dir, stage
 from bagtrail.llm.components import connected_components
-from bagtrail.session import new_run_dir
 
 SHINGLE = 4
 RADIUS = 4
@@ -165,7 +164,7 @@ def near_duplicates(documents: DataFrame, *, id_col: str = "doc_id", text_col: s
     Null and empty texts have fingerprint zero and link like any other; repeated rows are repeated;
     a row without an id gets the component of its fingerprint.
     """
-    folder = new_run_dir(documents.sparkSession, "simhash")
+    folder = run_dir(documents.sparkSession, "simhash")
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -198,7 +197,7 @@ def near_duplicates(documents: DataFrame, *, id_col: str = "doc_id", text_col: s
 
 def keep_one_each(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` without near-duplicates: the first of each group stays."""
-    folder = new_run_dir(documents.sparkSession, "simhash-filter")
+    folder = run_dir(documents.sparkSession, "simhash-filter")
     rows = number_rows(documents, folder)
     found = near_duplicates(rows, id_col="_row")
     repeats = stage(found.where("component_id <> _row").select("_row"), f"{folder}/repeats")

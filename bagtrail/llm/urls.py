@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagtrail.llm.common import stage
-from bagtrail.session import new_run_dir
+from bagtrail.llm.common import run_dir, stage
 
 # (host and path start, verdict): fits the host and its subdomains.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -89,7 +88,7 @@ def judge_urls(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url
     their template's purity reaches ``PURE``, else allowed. Null URLs and those without a scheme have an
     empty host and path and are judged like any other; repeated rows are repeated.
     """
-    folder = new_run_dir(pages.sparkSession, "url-filter")
+    folder = run_dir(pages.sparkSession, "url-filter")
     host, path = url_parts(F.col(url_col))
     urls = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))

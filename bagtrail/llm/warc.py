@@ -23,8 +23,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagtrail.llm.common import join_ids, stage
-from bagtrail.session import new_run_dir
+from bagtrail.llm.common import join_ids, run_dir, stage
 
 # Equal payloads of at least so many bytes are stored once.
 REVISIT_BYTES = 1000
@@ -171,7 +170,7 @@ def read_captures(directory: DataFrame, folder: str, urls: list[str] | None = No
 
 def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page and report what the archives hold."""
-    folder = new_run_dir(spark, "warc")
+    folder = run_dir(spark, "warc")
     directory = write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
     return read_captures(directory, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
