@@ -85,6 +85,8 @@ def score_documents(documents: DataFrame, labels: DataFrame, *, host_col: str =
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
     known = documents.join(F.broadcast(chosen.limit(BROADCAST_ROWS)), "doc_id")
     known = stage(known.select(F.col("good").alias("label"), features(F.col("text")).alias("tokens")), f"{folder}/known")
+    # Few partitions: each of the many passes over the bounded sample then needs no shuffle.
+    known = known.coalesce(4)
     rows = documents.select("doc_id", site.alias("site"), features(F.col("text")).alias("tokens"))
     if known.agg(F.count_distinct("label")).first()[0] == 2:
         model = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, standardization=False).fit(hashing.transform(known).select("label", "features"))
