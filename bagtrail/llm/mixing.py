@@ -116,10 +116,11 @@ def draw_mix(documents: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     renamed = sources.withColumnRenamed("source", "_source")
     texts = documents.join(renamed, documents["source"].eqNullSafe(renamed["_source"])).drop("_source", "source")
     chunks = 1 + documents.count() // CHUNK
-    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("_row"), F.lit(chunks)))
+    # By id and size, not by row number, so that the mix doesn't depend on how the files are split into tasks.
+    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "size"), F.lit(chunks)))
     offsets = texts.groupBy("sid", "chunk").agg(F.sum("size").alias("n"))
     offsets = offsets.withColumn("offset", F.sum("n").over(Window.partitionBy("sid").orderBy("chunk")) - F.col("n"))
-    running = F.sum("size").over(Window.partitionBy("sid", "chunk").orderBy("_row"))
+    running = F.sum("size").over(Window.partitionBy("sid", "chunk").orderBy("id", "size", "_row"))
     placed = texts.withColumn("until", running).join(offsets.drop("n"), ["sid", "chunk"])
     start = F.col("offset") + F.col("until") - F.col("size")
     placed = placed.where("size > 0").select("_row", "sid", "size", start.alias("start"))

@@ -50,12 +50,12 @@ def record(kind: str, capture, when: str) -> bytes:
     digest = base64.b32encode(bytes.fromhex(capture.digest)).decode()
     # A line break would end the header early.
     uri = (capture.url or "").replace("\r", "%0D").replace("\n", "%0A")
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{capture.page_id}>", f"WARC-Date: {when}",
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{capture.page_id or ''}>", f"WARC-Date: {when}",
             f"WARC-Target-URI: {uri}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
             f"Content-Length: {len(block)}"]
     if kind == "revisit":
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                 f"WARC-Refers-To: <urn:page:{int(capture.refers_to)}>"]
+                 f"WARC-Refers-To: <urn:page:{capture.refers_to}>"]
     return "\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -72,18 +72,21 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
     """Write one record per page below ``folder``, which all executors share; return the directory.
 
     Of pages with equal payloads of at least ``REVISIT_BYTES`` bytes, the one with the largest id is stored and
-    the others refer to it. Null payloads count as empty. A task that is run again writes new files, and the
-    directory names only those of the run that succeeded. Ids must be unique.
+    the others refer to it. Null payloads count as empty; null ids are kept and rank lowest. Repeated rows get a
+    record each, all of them stored in full if they have the largest id. A task that is run again writes new
+    files, and the directory names only those of the run that succeeded.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     digests = stage(pages.select(F.col(id_col).alias("page_id"), F.sha1(payload).alias("digest"))
                     .where(F.octet_length(payload) >= REVISIT_BYTES), f"{folder}/digests")
     last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeats = stage(digests.join(last, "digest").where("page_id <> refers_to").select("page_id", "refers_to"),
-                    f"{folder}/repeats")
+    repeats = stage(digests.join(last, "digest").where("refers_to IS NOT NULL AND NOT page_id <=> refers_to")
+                    .select("page_id", "digest", "refers_to").distinct(), f"{folder}/repeats")
     captures = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.sha1(payload).alias("digest"),
                             F.coalesce(F.col(html_col), F.lit("")).alias("html"), url_key(F.col(url_col), F.col(id_col)).alias("key"))
-    captures = join_ids(captures, repeats, ["page_id"], "left")
+    # As text, ids pass through pandas unchanged beside nulls.
+    captures = join_ids(captures, repeats, ["page_id", "digest"], "left").withColumns(
+        {c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
     when = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     target = f"{folder}/archives"
 
@@ -158,10 +161,11 @@ def read_captures(directory: DataFrame, folder: str, urls: list[str] | None = No
                         kind, refers = fields["WARC-Type"], fields.get("WARC-Refers-To")
                         if kind == "response" and hashlib.sha1(payload).hexdigest() != digest:
                             raise ValueError(f"damaged record at {offset} of {block.archive}")
-                        rows.append((int(fields["WARC-Record-ID"][10:-1]), fields.get("WARC-Target-URI", ""), kind, got["length"],
+                        page_id = fields["WARC-Record-ID"][10:-1]
+                        rows.append((int(page_id) if page_id else None, fields.get("WARC-Target-URI", ""), kind, got["length"],
                                      digest, int(refers[10:-1]) if refers else None, payload if kind == "response" else None))
                 yield pd.DataFrame(rows, columns=["page_id", "url", "record_type", "payload_bytes", "payload_digest",
-                                                  "refers_to", "payload"]).astype({"refers_to": "Int64"})
+                                                  "refers_to", "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     return directory.repartition("index_file", "offset").mapInPandas(
         read, "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, "

@@ -66,4 +66,9 @@ def test_archives_give_back_every_page(spark):
         assert got[k].refers_to == (3 if k in (1, 2) else None) and got[k].record_type == ("revisit" if k in (1, 2) else "response")
         assert got[k].payload is None if k in (1, 2) else bytes(got[k].payload) == data
     assert sorted(r.page_id for r in warc.read_captures(directory, folder, ["http://a.com/1", "http://none"]).collect()) == [1, 4]
+    odd = spark.createDataFrame([(1, None, long), (1, None, long), (2, None, long), (2, None, long), (None, None, long),
+                                 (None, None, "short"), (1, "http://a.com", "short")], "page_id long, url string, html string")
+    got = warc.read_captures(warc.write_archives(odd, run_dir(spark, "warc-test")), folder).collect()
+    assert sorted((r.page_id or 0, r.refers_to or 0, r.payload_bytes < 1000) for r in got) == [
+        (0, 0, True), (0, 2, False), (1, 0, True), (1, 2, False), (1, 2, False), (2, 0, False), (2, 0, False)]
     assert warc.read_captures(warc.write_archives(pages.limit(0), run_dir(spark, "warc-test")), folder).count() == 0
