@@ -17,12 +17,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bagtrail.functions import vocab
-from bagtrail.functions.columns import (after_epoch, col, present, ratio, stage_rank, ts_literal,
+from bagtrail.functions.columns import (after_epoch, col, parse_iso_time, present, ratio, stage_rank, ts_literal,
                                         whole_seconds_between)
 from bagtrail.operators.stages import FUNNEL_NAMES, funnel_counts
+from bagtrail.sources import changelog
 
 ALERT_COLUMNS = ["flight_id", "rule_id", "severity", "expected_bags", "loaded", "missing",
                  "cutoff_ts"]
+LOW_LOAD_MINUTES = 20
+LOW_LOAD_SHARE = 0.95
 
 
 def visible_scans(scans: DataFrame, as_of: str | dt.datetime | None) -> DataFrame:
@@ -70,40 +73,102 @@ def _with_loaded(schedules: DataFrame, scans: DataFrame, as_of: str | dt.datetim
             .withColumn("loaded", F.coalesce("loaded", F.lit(0)).cast("long")))
 
 
+def _low_load(now: Column, window_minutes: int, min_share: float) -> Column:
+    return (col("cutoff_ts").isNotNull()
+            & (col("cutoff_ts") < now + F.make_interval(mins=F.lit(window_minutes)))
+            & (col("expected_bags") > 0)
+            & (col("loaded") / col("expected_bags") < min_share))
+
+
+def _missed_cutoff(now: Column) -> Column:
+    return (col("cutoff_ts").isNotNull() & (now > col("cutoff_ts"))
+            & col("expected_bags").isNotNull() & (col("loaded") < col("expected_bags")))
+
+
 def low_load_alerts(schedules: DataFrame, scans: DataFrame, as_of: str | dt.datetime,
-                    window_minutes: int = 20, min_share: float = 0.95) -> DataFrame:
+                    window_minutes: int = LOW_LOAD_MINUTES,
+                    min_share: float = LOW_LOAD_SHARE) -> DataFrame:
     """LOW_LOAD_RATE warnings: cutoff within ``window_minutes`` (or past) and under ``min_share``
     of the expected bags loaded."""
-    now = ts_literal(as_of)
     flights = _with_loaded(schedules, scans, as_of)
-    cond = (col("cutoff_ts").isNotNull()
-            & (col("cutoff_ts") < now + F.make_interval(mins=F.lit(window_minutes)))
-            & (col("expected_bags") > 0)
-            & (col("loaded") / col("expected_bags") < min_share))
+    cond = _low_load(ts_literal(as_of), window_minutes, min_share)
     return _alerts(flights.where(cond), vocab.RULE_LOW_LOAD, vocab.SEVERITY_WARN)
 
 
 def missed_cutoff_alerts(schedules: DataFrame, scans: DataFrame,
                          as_of: str | dt.datetime) -> DataFrame:
     """MISSED_CUTOFF critical alerts: past the bag cutoff with fewer bags loaded than expected."""
-    now = ts_literal(as_of)
     flights = _with_loaded(schedules, scans, as_of)
-    cond = (col("cutoff_ts").isNotNull() & (now > col("cutoff_ts"))
-            & col("expected_bags").isNotNull() & (col("loaded") < col("expected_bags")))
-    return _alerts(flights.where(cond), vocab.RULE_MISSED_CUTOFF, vocab.SEVERITY_CRITICAL)
+    return _alerts(flights.where(_missed_cutoff(ts_literal(as_of))), vocab.RULE_MISSED_CUTOFF, vocab.SEVERITY_CRITICAL)
 
 
-def _alerts(flights: DataFrame, rule: str, severity: str) -> DataFrame:
+def _alerts(flights: DataFrame, rule: str, severity: str, *others: str) -> DataFrame:
     return flights.select("flight_id", F.lit(rule).alias("rule_id"), F.lit(severity).alias("severity"),
                           "expected_bags", "loaded",
                           (F.col("expected_bags").cast("long") - F.col("loaded")).alias("missing"),
-                          "cutoff_ts")
+                          "cutoff_ts", *others)
+
 
+def first_alerts(schedules_log: DataFrame, scans: DataFrame, after: dt.datetime | None,
+                 until: dt.datetime, step_seconds: int = 60) -> DataFrame:
+    """The records of both rules as a clock that ticks every ``step_seconds`` would first raise
+    them in ``(after, until]``, computed in one pass however many ticks lie between.
 
-def alert_records(alerts: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    Loads only ever clear a rule, so it can start to hold just when a schedule version appears or
+    as its cutoff, or the warning time before it, passes. Each flight is evaluated at the first
+    tick from these moments on, and only the scans of flights that have one are aggregated. Without ``after``, what
+    already holds is raised at the last tick.
+    """
+    step = step_seconds * 1_000_000
+    end = F.unix_micros(ts_literal(until))
+    start = end - step if after is None else F.unix_micros(ts_literal(after))
+    versions = changelog.published_by(schedules_log, until).select(
+        "flight_id", "msg_offset", "published_at", changelog.cancelled().alias("_cancelled"),
+        parse_iso_time("bag_cutoff_time").alias("cutoff_ts"), "expected_bags")
+    published, cutoff = F.unix_micros("published_at"), F.unix_micros("cutoff_ts")
+    # At its publication a version counts; the times of the rules must have passed.
+    moments = F.array(published - 1, cutoff - LOW_LOAD_MINUTES * 60_000_000, cutoff)
+
+    def next_tick(micros: Column) -> Column:
+        return micros - F.pmod(micros, F.lit(step)) + step
+
+    tick, first = next_tick(F.col("_moment")), next_tick(start)
+    points = versions.select("flight_id", F.explode(moments).alias("_moment")).select(
+        "flight_id", (F.greatest(tick, first) if after is None else tick).alias("_tick"))
+    points = points.where((F.col("_tick") > start) & (F.col("_tick") <= end)).distinct()
+
+    known = (points.join(versions, "flight_id")
+             .where(F.unix_micros("published_at") <= F.col("_tick"))
+             .groupBy("flight_id", "_tick")
+             .agg(F.max_by(F.struct("_cancelled", "cutoff_ts", "expected_bags"), "msg_offset").alias("_v"))
+             .select("flight_id", "_tick", "_v.*").where(~F.col("_cancelled")))
+    loads = (visible_scans(scans, until).where(col("event_type").isin(vocab.LOADED_OR_LATER_EVENTS))
+             .join(points.select("flight_id").distinct(), "flight_id", "left_semi")
+             .groupBy("flight_id", "bag_id").agg(F.min(F.unix_micros("ingest_time")).alias("_in")))
+    loaded = (loads.join(points, "flight_id").where(F.col("_in") <= F.col("_tick"))
+              .groupBy("flight_id", "_tick").agg(F.count(F.lit(1)).alias("loaded")))
+    now = F.timestamp_micros("_tick")
+    flights = (known.join(loaded, ["flight_id", "_tick"], "left")
+               .withColumn("loaded", F.coalesce("loaded", F.lit(0)).cast("long")))
+
+    def first_time(holds: Column, rule: str, severity: str) -> DataFrame:
+        value = F.struct("expected_bags", "loaded", "cutoff_ts")
+        raised = (flights.where(holds).groupBy("flight_id")
+                  .agg(F.min("_tick").alias("_tick"), F.min_by(value, "_tick").alias("_v"))
+                  .select("flight_id", now.alias("evaluated_at"), "_v.*"))
+        return _alerts(raised, rule, severity, "evaluated_at")
+
+    alerts = (first_time(_low_load(now, LOW_LOAD_MINUTES, LOW_LOAD_SHARE), vocab.RULE_LOW_LOAD,
+                         vocab.SEVERITY_WARN)
+              .unionByName(first_time(_missed_cutoff(now), vocab.RULE_MISSED_CUTOFF,
+                                      vocab.SEVERITY_CRITICAL)))
+    return alert_records(alerts, F.col("evaluated_at"))
+
+
+def alert_records(alerts: DataFrame, as_of: str | dt.datetime | Column) -> DataFrame:
     """Alert rows to append, keyed by flight, rule and evaluation time, with a JSON payload of
     flight, severity, rule, now, expected, loaded, missing and cutoff."""
-    now = ts_literal(as_of)
+    now = as_of if isinstance(as_of, Column) else ts_literal(as_of)
     payload = F.to_json(F.struct(
         F.col("flight_id").alias("flight_id"), F.col("severity").alias("severity"),
         F.col("rule_id").alias("rule_id"), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("now"),

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from bagtrail.operators import schedule
-from bagtrail.session import new_run_dir
+from bagtrail.session import append_table, new_run_dir
 from bagtrail.sources import changelog, sinks, tables, topics
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,8 @@ def publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         changelog.current_assignments(tables.assignments(spark, tables_dir)),
         tables.scans(spark, tables_dir))
     folder = f"{new_run_dir(spark, 'topics')}/messages"
-    sinks.write_topics(messages, folder)
+    for topic, n in sinks.write_topics(messages, folder).items():
+        log.info("%s: %d messages", topic, n)
     return spark.read.parquet(folder).select("topic", "key", "value")
 
 
@@ -120,8 +121,19 @@ def active_flights(spark: SparkSession, tables_dir: str, now: str = NOW) -> Data
 
 def due_slice(spark: SparkSession, tables_dir: str, previous: str = PREVIOUS,
               cutoff: str = CUTOFF) -> DataFrame:
-    """Scans due in ``(previous, cutoff]`` in time order."""
-    return _due(spark, tables_dir, previous, cutoff).scans
+    """Scans due in ``(previous, cutoff]`` in time order. The flights and assignments that they refer to
+    are written beside them."""
+    due = write_due_slice(spark, tables_dir, new_run_dir(spark, "due_slice"), previous, cutoff)
+    return due.scans.orderBy("event_time", "event_id")
+
+
+def write_due_slice(spark: SparkSession, tables_dir: str, folder: str, previous: str = PREVIOUS,
+                    cutoff: str = CUTOFF) -> schedule.DueSlice:
+    """Write a due slice as the tables scans, flights and assignments below ``folder`` and read it back."""
+    due = _due(spark, tables_dir, previous, cutoff)
+    return schedule.DueSlice(append_table(due.scans, f"{folder}/scans"),
+                             append_table(due.flights, f"{folder}/flights"),
+                             append_table(due.assignments, f"{folder}/assignments"))
 
 
 def _due(spark: SparkSession, tables_dir: str, previous: str, cutoff: str) -> schedule.DueSlice:

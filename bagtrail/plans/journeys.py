@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bagtrail.operators import (connections, cutoffs, dedupe, itinerary, quality, rollup, stages,
                                 transfers)
+from bagtrail.session import append_table, new_run_dir
 from bagtrail.sources import changelog, tables
 
 AS_OF = "2026-03-12 15:00:00"
@@ -58,15 +59,22 @@ def flight_snapshot(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 
 
 def low_load_alerts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """LOW_LOAD_RATE warnings at ``as_of``."""
-    return cutoffs.low_load_alerts(_schedules(spark, tables_dir, as_of),
-                                   tables.scans(spark, tables_dir), as_of)
+    """LOW_LOAD_RATE warnings at ``as_of``, appended to an alerts table with their payload."""
+    alerts = cutoffs.low_load_alerts(_schedules(spark, tables_dir, as_of),
+                                     tables.scans(spark, tables_dir), as_of)
+    return _raised(alerts, as_of)
 
 
 def missed_cutoff_alerts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """MISSED_CUTOFF critical alerts at ``as_of``."""
-    return cutoffs.missed_cutoff_alerts(_schedules(spark, tables_dir, as_of),
-                                        tables.scans(spark, tables_dir), as_of)
+    """MISSED_CUTOFF critical alerts at ``as_of``, appended to an alerts table with their payload."""
+    alerts = cutoffs.missed_cutoff_alerts(_schedules(spark, tables_dir, as_of),
+                                          tables.scans(spark, tables_dir), as_of)
+    return _raised(alerts, as_of)
+
+
+def _raised(alerts: DataFrame, as_of: str) -> DataFrame:
+    table = f"{new_run_dir(alerts.sparkSession, 'cutoff_alerts')}/alerts"
+    return append_table(cutoffs.alert_records(alerts, as_of), table).select(*cutoffs.ALERT_COLUMNS)
 
 
 def upcoming_flights(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -109,8 +117,9 @@ def invalid_scan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def journey_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History of each itinerary's journey state, one row per change."""
-    return itinerary.journey_state_changes(tables.scans(spark, tables_dir))
+    """History of each itinerary's journey state, one row per change, appended to a notifications table."""
+    changes = itinerary.journey_state_changes(tables.scans(spark, tables_dir))
+    return append_table(changes, f"{new_run_dir(spark, 'journey_changes')}/notifications")
 
 
 _RANK = """CASE event_type WHEN 'CheckedIn' THEN 1 WHEN 'Inducted' THEN 2

@@ -17,6 +17,7 @@ from bagtrail.functions.columns import format_seconds
 from bagtrail.operators import itinerary, kpis
 from bagtrail.plans.serving import flagged_itineraries, kpi_rows
 from bagtrail.plans.sql import FLAGGED_STATUS, KPI_WINDOWS, LATEST_ITINERARIES
+from bagtrail.session import append_table, new_run_dir
 from bagtrail.sources import tables
 
 AS_OF = "2026-03-12 15:00:00"
@@ -24,20 +25,23 @@ MONITOR_LOOKBACK = "2 MINUTES"
 
 
 def serve_flight_kpis(spark: SparkSession, tables_dir: str,
-                      kpi_table: str | None = None) -> DataFrame:
-    """Rows of the served flight KPI table."""
-    return kpis.serve_kpis(kpi_rows(spark, tables_dir, kpi_table))
+                      kpi_table: str | None = None, table: str | None = None) -> DataFrame:
+    """Append the served rows of all flight KPI windows to ``table`` (by default a new one) and return it."""
+    rows = kpis.serve_kpis(kpi_rows(spark, tables_dir, kpi_table))
+    return append_table(rows, table or f"{new_run_dir(spark, 'served')}/flight_kpis")
 
 
-def serve_alerts(spark: SparkSession, tables_dir: str, kpi_table: str | None = None) -> DataFrame:
-    """Rows of the served alerts table."""
-    return kpis.serve_alerts(kpi_rows(spark, tables_dir, kpi_table))
+def serve_alerts(spark: SparkSession, tables_dir: str, kpi_table: str | None = None,
+                 table: str | None = None) -> DataFrame:
+    """Append the served alerts of all flight KPI windows to ``table`` (by default a new one) and return it."""
+    rows = kpis.serve_alerts(kpi_rows(spark, tables_dir, kpi_table))
+    return append_table(rows, table or f"{new_run_dir(spark, 'served')}/alerts")
 
 
 def ops_most_missing(spark: SparkSession, tables_dir: str, limit: int = 50,
                      kpi_table: str | None = None) -> DataFrame:
     """The ``limit`` KPI windows with the most missing scans."""
-    served = serve_flight_kpis(spark, tables_dir, kpi_table)
+    served = kpis.serve_kpis(kpi_rows(spark, tables_dir, kpi_table))
     return (served.orderBy(F.col("missing_bags").desc(), F.col("flight_id"), F.col("dep_time"))
             .limit(limit)
             .select("flight_id", "loaded_pct", "missing_bags", "freshness_sec"))
@@ -46,7 +50,7 @@ def ops_most_missing(spark: SparkSession, tables_dir: str, limit: int = 50,
 def alert_log(spark: SparkSession, tables_dir: str, limit: int = 200,
               kpi_table: str | None = None) -> DataFrame:
     """The ``limit`` newest alerts: creation time as text, severity and payload."""
-    alerts = serve_alerts(spark, tables_dir, kpi_table)
+    alerts = kpis.serve_alerts(kpi_rows(spark, tables_dir, kpi_table))
     return (alerts.orderBy(F.col("created_at").desc(), F.col("flight_id"))
             .limit(limit)
             .select(format_seconds("created_at").alias("time"), "severity", "payload"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every query assumes: UTC times, adaptive execution for runtime broadcast decisions,
 # partition coalescing and skewed-join splitting.
@@ -54,6 +54,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def append_table(rows: DataFrame, path: str) -> DataFrame:
+    """Append rows to a Parquet table and return what it holds."""
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{shared_dir(spark)}/bagtrail/{job}/{uuid.uuid4().hex}"

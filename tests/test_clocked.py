@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,24 +21,41 @@ def test_journey_notifications_are_changes_and_true_when_sent(spark, tables_dir)
                .withColumn("n", F.row_number().over(w)))
     assert checked.where(F.col("n") != F.col("version")).count() == 0
     assert checked.where(F.col("prev") == F.col("notification_type")).count() == 0
-    last = notes.agg(F.max("created_at")).first()[0]
-    at_last = notes.where(F.col("created_at") == last)
+    # Whatever happened since an itinerary's last notification, even nothing but time, left its state as sent.
+    _, last, _ = jobs._replay_span(spark, tables_dir, 24)
+    final = notes.agg(F.max("created_at")).first()[0]
+    assert final >= last.replace(hour=0, minute=0, second=0, microsecond=0)
+    sent = notes.groupBy("itinerary_id").agg(F.max_by("notification_type", "version").alias("state"))
     state = journey_rollup_as_of(tables.scans(spark, tables_dir),
                                  tables.assignments(spark, tables_dir),
-                                 tables.schedules(spark, tables_dir), last)
-    got = at_last.select("itinerary_id", F.col("notification_type").alias("journey_state"))
-    want = state.join(got.select("itinerary_id"), "itinerary_id", "left_semi").select(
-        "itinerary_id", "journey_state")
-    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(want))
+                                 tables.schedules(spark, tables_dir), final)
+    assert sorted(rows_of_spark(sent)) == sorted(rows_of_spark(state.select("itinerary_id", "journey_state")))
 
 
 def test_cutoff_alerts_raise_once_and_hold_when_raised(spark, tables_dir):
     alerts = jobs.cutoff_alert_stream(spark, tables_dir)
+    assert alerts.count() > 0
     assert alerts.groupBy("flight_id", "rule_id").count().where("count > 1").count() == 0
+    # Low-load warnings come before the cutoff, not with the next micro-batch.
+    early = alerts.where("rule_id = 'LOW_LOAD_RATE' AND evaluated_at < cutoff_ts").count()
+    assert early > 0.5 * alerts.where("rule_id = 'LOW_LOAD_RATE'").count()
+
+
+def test_first_alerts_equal_an_evaluation_at_every_tick(spark, tables_dir):
     scans, log = tables.scans(spark, tables_dir), tables.schedules(spark, tables_dir)
-    for instant in [r[0] for r in alerts.select("evaluated_at").distinct().collect()]:
+    start, step = dt.datetime(2026, 3, 9), dt.timedelta(hours=12)
+    want = {}
+    for k in range(15):
+        instant = start + k * step
         sched = changelog.current_schedules(log, instant)
         batch = (cutoffs.low_load_alerts(sched, scans, instant)
                  .unionByName(cutoffs.missed_cutoff_alerts(sched, scans, instant)))
-        raised = alerts.where(F.col("evaluated_at") == instant).select(*cutoffs.ALERT_COLUMNS)
-        assert raised.exceptAll(batch).count() == 0
+        for r in batch.collect():
+            want.setdefault((r.flight_id, r.rule_id), (instant, *r))
+    before = cutoffs.first_alerts(log, scans, None, start, 43200)
+    later = cutoffs.first_alerts(log, scans, start, start + 14 * step, 43200)
+    got = {}
+    for r in [*before.collect(), *later.collect()]:
+        got.setdefault((r.flight_id, r.rule_id), (r.evaluated_at, *r[:len(cutoffs.ALERT_COLUMNS)]))
+    assert got == want
+    assert len({v[0] for v in want.values()}) > 2

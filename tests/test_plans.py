@@ -5,7 +5,18 @@ from __future__ import annotations
 
 import pytest
 
+from bagtrail.operators import cutoffs, itinerary
 from bagtrail.plans import bags, feeds, fleet, flights, journeys, operations, passengers
+from bagtrail.sources import changelog, tables
+
+
+def low_loads(spark, tables_dir):
+    schedules = changelog.current_schedules(tables.schedules(spark, tables_dir))
+    return cutoffs.low_load_alerts(schedules, tables.scans(spark, tables_dir), journeys.AS_OF)
+
+
+def state_changes(spark, tables_dir):
+    return itinerary.journey_state_changes(tables.scans(spark, tables_dir))
 
 
 def plan_of(df) -> str:
@@ -15,12 +26,12 @@ def plan_of(df) -> str:
 BATCH = [
     fleet.fleet_pre_departure, fleet.flight_coverage, bags.bag_ids, bags.bag_state,
     bags.bag_history, bags.bag_itinerary, flights.flight_stage_mix, flights.flight_events_per_minute,
-    passengers.passenger_bags, passengers.passenger_itineraries, operations.serve_flight_kpis,
-    operations.serve_alerts, operations.monitor_critical, operations.itineraries_at_risk,
+    passengers.passenger_bags, passengers.passenger_itineraries, operations.ops_most_missing,
+    operations.alert_log, operations.monitor_critical, operations.itineraries_at_risk,
     journeys.bag_stage, journeys.stage_changes, journeys.flight_funnel, journeys.missing_bags,
-    journeys.flight_snapshot, journeys.low_load_alerts, journeys.upcoming_flights,
+    journeys.flight_snapshot, low_loads, journeys.upcoming_flights,
     journeys.load_progress, journeys.bag_connections, journeys.connection_risk,
-    journeys.invalid_scan_counts, journeys.journey_state_changes, journeys.itinerary_rollup,
+    journeys.invalid_scan_counts, state_changes, journeys.itinerary_rollup,
     journeys.hub_transfer_times, feeds.schedule_snapshot, feeds.topic_snapshot,
     feeds.scan_topic_ingest, feeds.roll_schedule, feeds.schedule_records, feeds.active_flights,
 ]
@@ -66,6 +77,6 @@ def test_monitor_reads_only_recent_arrivals(spark):
 def test_projection_is_pruned(spark):
     from tests.conftest import data_dir
 
-    plan = plan_of(operations.serve_flight_kpis(spark, f"{data_dir()}/sf0.01"))
+    plan = plan_of(operations.ops_most_missing(spark, f"{data_dir()}/sf0.01"))
     read = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "attributes" not in read and "payload" not in read and "confidence" not in read

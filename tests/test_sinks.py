@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from bagtrail.functions import vocab
-from bagtrail.plans import feeds
+from bagtrail.plans import feeds, operations
 from bagtrail.schemas import SCAN, SCAN_COLUMNS, SCAN_MESSAGE
+from bagtrail.session import new_run_dir
 from bagtrail.sources import changelog, sinks, tables
 from tests.conftest import rows_of_spark
 
@@ -46,6 +47,24 @@ def test_published_messages_parse_back_and_are_counted(spark, tables_dir):
     assert _multiset(back) == _multiset(want)
 
 
+def test_due_slice_writes_the_flights_and_assignments_it_refers_to(spark, tables_dir):
+    folder = f"{new_run_dir(spark, 'test')}/due"
+    due = feeds.write_due_slice(spark, tables_dir, folder)
+    flights, bags = ({r[0] for r in due.scans.select(c).collect()} for c in ("flight_id", "bag_id"))
+    known = changelog.current_schedules(tables.schedules(spark, tables_dir)).select("flight_id").collect()
+    assigned = changelog.current_assignments(tables.assignments(spark, tables_dir)).select("bag_id").collect()
+    assert flights and bags
+    assert sorted(r.flight_id for r in due.flights.collect()) == sorted(flights & {r[0] for r in known})
+    assert sorted(r.bag_id for r in due.assignments.collect()) == sorted(bags & {r[0] for r in assigned})
+    assert spark.read.parquet(f"{folder}/scans").count() == due.scans.count()
+
+
+def test_served_rows_are_appended(spark, tables_dir):
+    table = f"{new_run_dir(spark, 'test')}/alerts"
+    n = operations.serve_alerts(spark, tables_dir, table=table).count()
+    assert n > 0 and operations.serve_alerts(spark, tables_dir, table=table).count() == 2 * n
+
+
 def test_schedule_topic_decodes_like_the_schedule_table(spark, tables_dir):
     from bagtrail.schemas import SCHEDULE_MESSAGE
     from bagtrail.sources.topics import decode_messages
