@@ -29,6 +29,14 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#@:]{1,64}:[^\s/?#@]{1,64}@")
 ACCOUNT = re.compile(r"(?:[ .:#=]|no|No|number|id){1,6}([A-Z0-9][A-Z0-9-]{6,33})(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?:[ .:#=]|no|No|number|id){1,6}([A-Z]{2})[0-9]{2}")
+# Characters of an IBAN by country, spaces not counted.
+IBAN_LENGTHS = {country: int(n) for n, countries in (x.split(":") for x in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+    "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG",
+    "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV",
+    "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
+IBANS = {n: re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{n - 1}}}(?![A-Za-z0-9])") for n in set(IBAN_LENGTHS.values())}
 
 
 def anchors() -> ahocorasick.Automaton:
@@ -45,6 +53,21 @@ def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def read_iban(text: str, at: int) -> tuple[int, int] | None:
+    """Span of the IBAN that a cue ending at ``at`` announces, printed in groups or not.
+
+    The country's length tells where it ends, and its check digits must hold.
+    """
+    head = IBAN_START.match(text, at)
+    if head is None or head[1] not in IBAN_LENGTHS:
+        return None
+    m = IBANS[IBAN_LENGTHS[head[1]]].match(text, head.start(1))
+    if m is None:
+        return None
+    number = m[0].replace(" ", "")
+    return m.span() if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1 else None
+
+
 def find_personal_data(text: str | None, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """Spans ``(kind, start, end)`` in code points, by kind and start; none for a null text.
 
@@ -78,6 +101,9 @@ def find_personal_data(text: str | None, automaton: ahocorasick.Automaton) -> li
         elif parser == "login":
             if m := LOGIN.match(text, end + 1):
                 spans.append((4, end + 1, m.end() - 1))
+        elif end >= done["account"] and (iban := read_iban(text, end + 1)):
+            done["account"] = iban[1]
+            spans.append((5, *iban))
         elif end >= done["account"] and (m := ACCOUNT.match(text, end + 1)):
             if sum(c in DIGITS for c in m[1]) >= 6:
                 done["account"] = m.end()
