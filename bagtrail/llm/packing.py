@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagtrail.llm.common import cut_words, number_rows, run_dir, stage, words
+from bagtrail.llm.simhash import near_duplicates
 
 CAPACITY = 2048
 # Pieces of one source that a sequence may hold, at most 15; of a duplicate cluster it holds one.
@@ -60,9 +61,15 @@ def best_fit(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capac
     return at, offset
 
 
-def place_pieces(rows: DataFrame, cluster: Column, folder: str) -> DataFrame:
-    """Where each piece of each text goes: ``(_row, sequence_id, offset, start_word, n_words, size)``."""
-    sizes = rows.select("_row", "source", cluster.alias("cluster"), F.size(words(F.col("text"))).alias("size"))
+def place_pieces(rows: DataFrame, clusters: DataFrame | None, folder: str) -> DataFrame:
+    """Where each piece of each text goes: ``(_row, sequence_id, offset, start_word, n_words, size)``.
+
+    ``clusters`` has the ``cluster`` of each ``_row``, unless ``rows`` have it themselves.
+    """
+    own = ["cluster"] if clusters is None else []
+    sizes = rows.select("_row", "source", *own, F.size(words(F.col("text"))).alias("size"))
+    if clusters is not None:
+        sizes = sizes.join(clusters, "_row")
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(CAPACITY)))
     pieces = sizes.where("size > 0").withColumn("start_word", starts)
     pieces = stage(pieces.withColumn("n_words", F.least(F.col("size") - F.col("start_word"), F.lit(CAPACITY))),
@@ -81,22 +88,27 @@ def place_pieces(rows: DataFrame, cluster: Column, folder: str) -> DataFrame:
         pack, "_row long, start_word int, n_words int, size int, sequence_id long, offset int")
 
 
-def pack_documents(documents: DataFrame, cluster: Column) -> DataFrame:
+def pack_documents(documents: DataFrame, cluster: Column | None = None) -> DataFrame:
     """Training sequences as rows ``(sequence_id, offset, doc_id, source, start_word, n_words, text)``.
 
-    ``cluster`` names what must not meet in one sequence, never null. Texts longer than a sequence are cut
-    into pieces; null and empty texts hold nothing to pack and are left out; a null source counts as a
+    ``cluster`` names what must not meet in one sequence, never null; without it, near-duplicates must not.
+    Texts longer than a sequence are cut into pieces; null and empty texts hold nothing to pack and are left out; a null source counts as a
     source; repeated rows are packed each.
     """
     folder = run_dir(documents.sparkSession, "packing")
-    rows = number_rows(documents.select("doc_id", "source", "text", cluster.alias("_cluster")), folder)
-    places = stage(place_pieces(rows, F.col("_cluster"), folder), f"{folder}/places")
+    own = [] if cluster is None else [cluster.alias("cluster")]
+    rows = number_rows(documents.select("doc_id", "source", "text", *own), folder)
+    clusters = None
+    if cluster is None:
+        # In lower case, texts equal but for the case of any letter get one fingerprint.
+        found = near_duplicates(rows.select("_row", F.lower("text").alias("text")), id_col="_row")
+        clusters = found.select("_row", F.col("component_id").alias("cluster"))
+    places = stage(place_pieces(rows, clusters, folder), f"{folder}/places")
     packed = rows.join(places.hint("shuffle_hash"), "_row")
     text = cut_words(F.col("text"), F.col("start_word"), F.col("n_words"), F.col("size"))
     return packed.select("sequence_id", "offset", "doc_id", "source", "start_word", "n_words", text.alias("text"))
 
 
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document packed into sequences; documents equal but for case never share one."""
-    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                          F.xxhash64(F.lower(F.coalesce("text", F.lit("")))))
+    """Every document packed into sequences; near-duplicates never share one."""
+    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
