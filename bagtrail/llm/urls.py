@@ -2,7 +2,8 @@
 
 Per host, URL paths form a tree. Level by level, segments that hardly ever recur become a wildcard, and
 branches whose labels look like those of their siblings are merged into it. What remains are templates
-such as ``/news/*``; a template whose labelled URLs are nearly all blocked is blocked as a whole.
+such as ``/news/*``; a template whose labelled URLs are nearly all blocked is blocked as a whole, unless
+they are few among its URLs.
 """
 
 from __future__ import annotations
@@ -16,15 +17,17 @@ from bagtrail.llm.common import run_dir, stage
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 # Path levels of the tree; deeper segments share one wildcard.
 DEPTH = 4
-# A segment is a branch of its own if it has this many URLs and this share of its parent's.
+# A segment is a branch of its own if it has this many URLs and this share of its parent's, or enough labels.
 MIN_URLS = 20
 MIN_SHARE = 0.01
 # Labelled URLs that a branch and its siblings need before they are compared, and the deviation up to
 # which they count as alike.
 MIN_LABELS = 20
 ALIKE = 3.0
-# Purity: the share of blocked URLs, drawn to one half as if by this many labels more.
+# Purity: the share of blocked URLs, drawn to one half as if by this many labels more, and by this part of
+# a label for each URL without one: what a few labels say doesn't hold for thousands of other URLs.
 SMOOTHING = 10.0
+UNLABELLED = 0.05
 PURE = 0.9
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -67,7 +70,7 @@ def template_verdicts(urls: DataFrame, folder: str) -> DataFrame:
         error = F.sqrt((rate * (1 - rate) + 1 / F.col("all_labels")) * (1 / own + 1 / others))
         alike = (own >= MIN_LABELS) & (others >= MIN_LABELS) & (
             F.abs(F.try_divide(blocked, own) - F.try_divide(other_blocked, others)) <= ALIKE * error)
-        frequent = (F.col("n") >= MIN_URLS) & (F.col("n") >= MIN_SHARE * F.col("all_n"))
+        frequent = (F.col("n") >= MIN_URLS) & (F.col("n") >= MIN_SHARE * F.col("all_n")) | (own >= MIN_LABELS)
         kept = stage(branches.join(parents, ["host", "template"]).where(frequent & ~F.coalesce(alike, F.lit(False)))
                      .select("host", "template", "_segment", F.lit(True).alias("_own")), f"{folder}/kept{level}")
         part = F.when(F.col("_segment").isNull(), "").when(F.col("_own"), F.concat(F.lit("/"), "_segment")).otherwise("/*")
@@ -75,7 +78,8 @@ def template_verdicts(urls: DataFrame, folder: str) -> DataFrame:
             "template", F.concat("template", part)).drop("_own", "_segment")
     deeper = F.when(F.size("_segments") > DEPTH, "/**").otherwise("")
     rows = rows.withColumn("template", F.concat("template", deeper)).drop("_segments")
-    purity = (F.coalesce(F.sum("label"), F.lit(0)) + SMOOTHING / 2) / (F.count("label") + SMOOTHING)
+    smoothing = SMOOTHING + UNLABELLED * (F.count(F.lit(1)) - F.count("label"))
+    purity = (F.coalesce(F.sum("label"), F.lit(0)) + smoothing / 2) / (F.count("label") + smoothing)
     templates = stage(rows.groupBy("host", "template").agg(purity.alias("purity")), f"{folder}/templates")
     return rows.join(templates, ["host", "template"])
 
