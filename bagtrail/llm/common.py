@@ -29,9 +29,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
+def stage(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a table to a shared folder and read it again: cuts lineage and survives lost executors."""
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -52,11 +52,24 @@ def join_ids(df: DataFrame, ids: DataFrame, keys: list[str], how: str, rows: int
     return df.join(renamed, condition, how).drop(*[f"__{k}" for k in keys])
 
 
+def read_tasks(spark: SparkSession, items: int, size: int | None) -> int:
+    """Tasks for reading stored blocks named by a small table: one per 128 MB, or per core if that is more.
+
+    Left to itself, Spark judges the work by the size of the table that names the blocks.
+    """
+    return max(1, min(items, max(spark.sparkContext.defaultParallelism, (size or 0) >> 27)))
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new shared folder for one run; texts go to Python in batches small enough for long ones."""
+    limit_batches(spark)
+    return new_run_dir(spark, job)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches small enough for long texts."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
-    return new_run_dir(spark, job)
 
 
 def number_rows(df: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:

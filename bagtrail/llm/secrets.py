@@ -109,13 +109,16 @@ def span_text(spans: Column, kinds: list[str]) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["until"].cast("string"))), ",")
 
 
+def number_of_kind(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_report(documents: DataFrame, ledger: str) -> DataFrame:
     """Per document: spans by base kind, a digest of the base spans, and all spans."""
     found = scan_versions(documents, ledger, path="doc_id", text="text")
     kinds = [r.kind for r in RULES]
     base = F.filter("spans", lambda s: s["kind"] < BASE_KINDS)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kinds[k]}")
-              for k in range(BASE_KINDS)]
+    counts = [number_of_kind(F.col("spans"), k).alias(f"n_{kinds[k]}") for k in range(BASE_KINDS)]
     return found.select(F.col("path").alias("doc_id"), *counts,
                         F.sha2(span_text(base, kinds), 256).alias("base_sha256"),
                         span_text(F.col("spans"), kinds).alias("spans"))
