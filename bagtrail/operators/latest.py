@@ -21,13 +21,20 @@ BAG_COLUMNS = ["bag_id", "itinerary_id", "customer_id", "flight_id", "leg_index"
                "airport", "event_time", "ingest_time", "attributes"]
 
 # Where a result carries the attribute map, copies equal in every ordered field are told apart by
-# how many attributes they hold (a missing map lowest), so the fuller copy wins.
-ATTRIBUTE_COUNT = "_attribute_count"
-LATEST_ORDER = [*SCAN_ORDER, ATTRIBUTE_COUNT]
+# how many attributes they hold (a missing map lowest), so the fuller copy wins, and then by the
+# attributes themselves: key-value pairs in the order of their keys.
+ATTRIBUTE_ORDER = ["_attribute_count", "_attribute_pairs"]
+LATEST_ORDER = [*SCAN_ORDER, *ATTRIBUTE_ORDER]
 
 
-def with_attribute_count(df: DataFrame) -> DataFrame:
-    return df.withColumn(ATTRIBUTE_COUNT, F.size("attributes"))
+def with_attribute_order(df: DataFrame) -> DataFrame:
+    pairs = F.sort_array(F.map_entries("attributes"))
+    return df.withColumns(dict(zip(ATTRIBUTE_ORDER, [F.size("attributes"), pairs])))
+
+
+def latest_rows(scans: DataFrame) -> DataFrame:
+    """The latest of the given scans of every bag, with the columns of ``scans``."""
+    return top_one(with_attribute_order(scans), ["bag_id"], LATEST_ORDER).select(*scans.columns)
 
 
 def top_one(df: DataFrame, keys: Sequence[str], order: Sequence[str] = SCAN_ORDER) -> DataFrame:
@@ -62,10 +69,7 @@ def latest_bags(scans: DataFrame, scope: Column | None = None,
         valid = valid.join(candidates, "bag_id", "left_semi")
     order_only = [c for c in SCAN_ORDER if c not in columns]
     rows = valid.select(*columns, *order_only)
-    order = SCAN_ORDER
-    if "attributes" in columns:
-        rows, order = with_attribute_count(rows), LATEST_ORDER
-    out = top_one(rows, ["bag_id"], order).select(*columns)
+    out = (latest_rows(rows) if "attributes" in columns else top_one(rows, ["bag_id"])).select(*columns)
     if scope is not None:
         out = out.where(scope)
     return out

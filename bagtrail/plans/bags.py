@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bagtrail.functions.columns import (SCAN_ORDER, after_epoch, attribute, col, format_seconds,
                                         to_seconds, valid_scan)
 from bagtrail.operators import dashboard, itinerary
-from bagtrail.operators.latest import LATEST_ORDER, latest_bags, top_one, with_attribute_count
+from bagtrail.operators.latest import latest_bags, latest_rows
 from bagtrail.plans.serving import dashboard_bags, flagged_itineraries
 from bagtrail.plans.sql import FLAGGED_STATUS, LATEST_BAGS, LATEST_ITINERARIES, VALID_SCAN
 from bagtrail.sources import tables
@@ -34,7 +34,7 @@ def bag_ids(spark: SparkSession, tables_dir: str, limit: int = 500,
 def bag_state(spark: SparkSession, tables_dir: str, bag: str = BAG) -> DataFrame:
     """Latest known state of one bag; no row for an unknown bag."""
     scans = tables.scans(spark, tables_dir).where(col("bag_id") == F.lit(bag))
-    return (top_one(with_attribute_count(scans.where(valid_scan())), ["bag_id"], LATEST_ORDER)
+    return (latest_rows(scans.where(valid_scan()))
             .select("bag_id", "itinerary_id", "flight_id", "airport", "event_type",
                     to_seconds("event_time").alias("event_time"),
                     to_seconds("ingest_time").alias("ingest_time"),

@@ -9,7 +9,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bagtrail.functions import vocab
+from bagtrail.functions.columns import iso_millis
 from bagtrail.operators import schedule
 from bagtrail.session import append_table, new_run_dir
 from bagtrail.sources import changelog, sinks, tables, topics
@@ -127,6 +130,23 @@ def due_slice(spark: SparkSession, tables_dir: str, previous: str = PREVIOUS,
     return due.scans.orderBy("event_time", "event_id")
 
 
+def feed_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the feed minute by minute into the three topics; returns the messages sent per tick, topic and key.
+
+    The counts of flights, assignments and scans of every tick are written beside the messages.
+    """
+    folder = new_run_dir(spark, "feed_replay")
+    messages = sinks.replay_messages(changelog.current_schedules(tables.schedules(spark, tables_dir)),
+                                     changelog.current_assignments(tables.assignments(spark, tables_dir)),
+                                     tables.scans(spark, tables_dir))
+    messages.write.partitionBy("topic").parquet(f"{folder}/messages")
+    sent = spark.read.schema(messages.schema).parquet(f"{folder}/messages")
+    counts = [F.count_if(F.col("topic") == topic).alias(name) for name, topic in (
+        ("flights", vocab.TOPIC_SCHEDULES), ("assignments", vocab.TOPIC_ASSIGNMENTS), ("scans", vocab.TOPIC_SCANS))]
+    sent.groupBy("sent_at").agg(*counts).write.parquet(f"{folder}/ticks")
+    return sent.groupBy("sent_at", "topic", "key").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def write_due_slice(spark: SparkSession, tables_dir: str, folder: str, previous: str = PREVIOUS,
                     cutoff: str = CUTOFF) -> schedule.DueSlice:
     """Write a due slice as the tables scans, flights and assignments below ``folder`` and read it back."""
@@ -143,7 +163,7 @@ def _due(spark: SparkSession, tables_dir: str, previous: str, cutoff: str) -> sc
                               previous, cutoff)
 
 
-_CURRENT_SCHEDULES = """
+CURRENT_SCHEDULES = """
 cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY msg_offset DESC) AS rn
@@ -153,7 +173,7 @@ cur AS (
                           AND expected_bags IS NULL)
 )"""
 
-_CURRENT_ASSIGNMENTS = """
+CURRENT_ASSIGNMENTS = """
 asg AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY bag_id ORDER BY msg_offset DESC) AS rn
@@ -162,18 +182,18 @@ asg AS (
 )"""
 
 
-def _parse(column: str) -> str:
+def parsed_time(column: str) -> str:
     return (f"timezone('UTC', date_trunc('millisecond', "
             f"TRY_CAST(nullif({column}, '') AS TIMESTAMPTZ)))")
 
 
-SCHEDULE_SNAPSHOT_SQL = f"""WITH {_CURRENT_SCHEDULES}
-SELECT flight_id, airport_origin, airport_dest, {_parse('dep_time')} AS dep_ts,
-       {_parse('arr_time')} AS arr_ts, {_parse('bag_cutoff_time')} AS cutoff_ts,
+SCHEDULE_SNAPSHOT_SQL = f"""WITH {CURRENT_SCHEDULES}
+SELECT flight_id, airport_origin, airport_dest, {parsed_time('dep_time')} AS dep_ts,
+       {parsed_time('arr_time')} AS arr_ts, {parsed_time('bag_cutoff_time')} AS cutoff_ts,
        expected_bags, msg_offset
 FROM cur"""
 
-ASSIGNMENT_SNAPSHOT_SQL = f"""WITH {_CURRENT_ASSIGNMENTS}
+ASSIGNMENT_SNAPSHOT_SQL = f"""WITH {CURRENT_ASSIGNMENTS}
 SELECT bag_id, itinerary_id, customer_id, bags_in_itinerary, legs, msg_offset FROM asg"""
 
 TOPIC_SNAPSHOT_SQL = """SELECT topic, key, value, "partition", "offset" FROM (
@@ -181,19 +201,19 @@ TOPIC_SNAPSHOT_SQL = """SELECT topic, key, value, "partition", "offset" FROM (
   FROM topic_records WHERE topic IN ('flight.schedule', 'bag.assignment')
 ) WHERE rn = 1 AND value IS NOT NULL"""
 
-SCHEDULE_RECORDS_SQL = f"""WITH {_CURRENT_SCHEDULES}, {_CURRENT_ASSIGNMENTS},
+SCHEDULE_RECORDS_SQL = f"""WITH {CURRENT_SCHEDULES}, {CURRENT_ASSIGNMENTS},
 legs AS (SELECT unnest(legs).flight_id AS flight_id FROM asg),
 counts AS (SELECT flight_id, count(*) AS n FROM legs GROUP BY 1)
-SELECT c.flight_id, airport_origin, airport_dest, {_parse('dep_time')} AS dep_ts,
-       {_parse('arr_time')} AS arr_ts,
-       {_parse('dep_time')} - INTERVAL 45 MINUTE AS bag_cutoff_ts,
+SELECT c.flight_id, airport_origin, airport_dest, {parsed_time('dep_time')} AS dep_ts,
+       {parsed_time('arr_time')} AS arr_ts,
+       {parsed_time('dep_time')} - INTERVAL 45 MINUTE AS bag_cutoff_ts,
        coalesce(n, 0) AS expected_bags
 FROM cur c LEFT JOIN counts USING (flight_id)
-WHERE {_parse('dep_time')} IS NOT NULL"""
+WHERE {parsed_time('dep_time')} IS NOT NULL"""
 
-ACTIVE_FLIGHTS_SQL = f"""WITH {_CURRENT_SCHEDULES},
-f AS (SELECT flight_id, airport_origin, airport_dest, {_parse('dep_time')} AS dep_ts, expected_bags
-      FROM cur WHERE {_parse('dep_time')} IS NOT NULL),
+ACTIVE_FLIGHTS_SQL = f"""WITH {CURRENT_SCHEDULES},
+f AS (SELECT flight_id, airport_origin, airport_dest, {parsed_time('dep_time')} AS dep_ts, expected_bags
+      FROM cur WHERE {parsed_time('dep_time')} IS NOT NULL),
 win AS (SELECT * FROM f WHERE dep_ts BETWEEN TIMESTAMP '{NOW}' - INTERVAL 60 MINUTE
                                          AND TIMESTAMP '{NOW}' + INTERVAL 180 MINUTE)
 SELECT * FROM (SELECT * FROM win ORDER BY dep_ts, flight_id LIMIT 60)
@@ -201,6 +221,18 @@ UNION ALL
 SELECT * FROM (SELECT * FROM f WHERE dep_ts >= TIMESTAMP '{NOW}'
                  AND NOT EXISTS (SELECT 1 FROM win) ORDER BY dep_ts, flight_id LIMIT 60)"""
 
+FEED_REPLAY_JOB_SQL = f"""WITH {CURRENT_SCHEDULES}, {CURRENT_ASSIGNMENTS},
+due AS (
+  SELECT make_timestamp(60000000 * CAST(ceil((epoch_us(event_time) - 30000000) / 60000000.0) AS BIGINT)) AS sent_at,
+         flight_id, bag_id
+  FROM bag_scans WHERE event_time IS NOT NULL
+)
+SELECT sent_at, 'bag.scan.events' AS topic, bag_id AS key, count(*) AS messages FROM due GROUP BY 1, 3
+UNION ALL
+SELECT sent_at, 'flight.schedule', flight_id, 1 FROM (SELECT DISTINCT sent_at, flight_id FROM due) JOIN cur USING (flight_id)
+UNION ALL
+SELECT sent_at, 'bag.assignment', bag_id, 1 FROM (SELECT DISTINCT sent_at, bag_id FROM due) JOIN asg USING (bag_id)"""
+
 _DEP = """CASE WHEN flight.identification.number."default" IS NOT NULL
           AND flight.identification.number."default" <> ''
           AND flight.airport.destination.code.iata IS NOT NULL
@@ -270,7 +302,7 @@ ORDER BY event_time, event_id"""
 
 
 def _json_text(field: str) -> str:
-    return (f"CASE WHEN json_type(value, '$.{field}') NOT IN ('OBJECT', 'ARRAY', 'NULL') "
+    return (f"CASE WHEN json_type(value, '$.{field}') = 'VARCHAR' "
             f"THEN json_extract_string(value, '$.{field}') END AS {field}")
 
 
@@ -281,9 +313,11 @@ SCAN_TOPIC_INGEST_SQL = f"""SELECT * EXCLUDE (is_obj) FROM (
               THEN CAST(json_extract(value, '$.leg_index') AS INTEGER) END AS leg_index,
          {_json_text('airport')}, {_json_text('event_type')},
          timezone('UTC', date_trunc('millisecond',
-           TRY_CAST(json_extract_string(value, '$.event_time') AS TIMESTAMPTZ))) AS event_time,
+           CASE WHEN json_type(value, '$.event_time') = 'VARCHAR'
+                THEN TRY_CAST(json_extract_string(value, '$.event_time') AS TIMESTAMPTZ) END)) AS event_time,
          timezone('UTC', date_trunc('millisecond',
-           TRY_CAST(json_extract_string(value, '$.ingest_time') AS TIMESTAMPTZ))) AS ingest_time,
+           CASE WHEN json_type(value, '$.ingest_time') = 'VARCHAR'
+                THEN TRY_CAST(json_extract_string(value, '$.ingest_time') AS TIMESTAMPTZ) END)) AS ingest_time,
          {_json_text('scan_point_id')}, {_json_text('reader_type')},
          CASE WHEN json_type(value, '$.confidence') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
               THEN CAST(json_extract(value, '$.confidence') AS DOUBLE) END AS confidence,
@@ -299,10 +333,6 @@ def schedule_publish_job(spark: SparkSession, tables_dir: str, start: str = STAR
     """Roll the departure board into ``days`` days of schedule records, count expected bags from
     current assignments, publish them with the assignments and every scan, and return the number
     of messages written per topic."""
-    from pyspark.sql import functions as F
-
-    from bagtrail.functions.columns import iso_millis
-
     base = schedule.with_seats(
         schedule.with_routes(_departures(spark, tables_dir), tables.route_blocks(spark, tables_dir)),
         tables.aircraft_seats(spark, tables_dir))

@@ -158,8 +158,8 @@ JOIN l ON l.bag_id = g.bag_id AND l.leg_index = g.leg_index AND l.rn = 1"""
 
 STAGE_CHANGES_SQL = f"""WITH d AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time,
-                   event_time, leg_index NULLS LAST, bag_id NULLS LAST, event_type NULLS FIRST,
-                   flight_id NULLS FIRST, airport NULLS FIRST) AS rn
+                   event_time, bag_id NULLS LAST, leg_index NULLS LAST, event_type NULLS LAST,
+                   flight_id NULLS LAST, airport NULLS LAST) AS rn
                  FROM bag_scans WHERE {_VALID} AND leg_index IS NOT NULL) WHERE rn = 1
 ),
 s AS (SELECT *, {_RANK} AS rank FROM d),

@@ -19,6 +19,7 @@ from bagtrail.plans.serving import flagged_itineraries, kpi_rows
 from bagtrail.plans.sql import FLAGGED_STATUS, KPI_WINDOWS, LATEST_ITINERARIES
 from bagtrail.session import append_table, new_run_dir
 from bagtrail.sources import tables
+from bagtrail.streaming.versioned import synchronise
 
 AS_OF = "2026-03-12 15:00:00"
 MONITOR_LOOKBACK = "2 MINUTES"
@@ -57,10 +58,12 @@ def alert_log(spark: SparkSession, tables_dir: str, limit: int = 200,
 
 
 def serve_itinerary_status(spark: SparkSession, tables_dir: str,
-                           status_table: str | None = None) -> DataFrame:
-    """Rows of the served itinerary status table: flagged itineraries with their risk reason."""
+                           status_table: str | None = None, table: str | None = None) -> DataFrame:
+    """Upsert the status rows of flagged itineraries into ``table`` (by default a new one), delete those of
+    itineraries that recovered, and return it."""
     status = flagged_itineraries(spark, tables_dir, status_table)
-    return status.withColumn("updated_at", F.current_timestamp())
+    return synchronise(status.withColumn("updated_at", F.current_timestamp()),
+                       table or f"{new_run_dir(spark, 'served')}/itinerary_status", ["itinerary_id"])
 
 
 def itineraries_at_risk(spark: SparkSession, tables_dir: str, limit: int = 100,

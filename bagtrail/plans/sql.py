@@ -18,7 +18,8 @@ latest AS (
                                           flight_id DESC NULLS LAST, airport DESC NULLS LAST,
                                           leg_index DESC NULLS LAST, itinerary_id DESC NULLS LAST,
                                           customer_id DESC NULLS LAST,
-                                          cardinality(attributes) DESC NULLS LAST) AS rn
+                                          cardinality(attributes) DESC NULLS LAST,
+                                          list_sort(map_entries(attributes)) DESC NULLS LAST) AS rn
     FROM bag_scans WHERE {VALID_SCAN}
   ) WHERE rn = 1
 )"""

@@ -34,21 +34,21 @@ def _message(topic: str, key, fields) -> list:
     return [F.lit(topic).alias("topic"), key.alias("key"), F.to_json(F.struct(*fields)).alias("value")]
 
 
-def schedule_messages(schedules: DataFrame) -> DataFrame:
-    """Messages of the schedule topic keyed by flight id; times as the text received."""
+def schedule_messages(schedules: DataFrame, *keep: str) -> DataFrame:
+    """Messages of the schedule topic keyed by flight id, times as the text received, after the columns ``keep``."""
     fields = ["flight_id", *vocab.SCHEDULE_VALUE_COLUMNS]
-    return schedules.select(*_message(vocab.TOPIC_SCHEDULES, F.col("flight_id"),
+    return schedules.select(*keep, *_message(vocab.TOPIC_SCHEDULES, F.col("flight_id"),
                                       [F.col(c) for c in fields]))
 
 
-def assignment_messages(assignments: DataFrame) -> DataFrame:
+def assignment_messages(assignments: DataFrame, *keep: str) -> DataFrame:
     """Messages of the assignment topic keyed by bag id, legs as a JSON array."""
     fields = ["bag_id", "itinerary_id", "customer_id", "bags_in_itinerary", "legs"]
-    return assignments.select(*_message(vocab.TOPIC_ASSIGNMENTS, F.col("bag_id"),
+    return assignments.select(*keep, *_message(vocab.TOPIC_ASSIGNMENTS, F.col("bag_id"),
                                         [F.col(c) for c in fields]))
 
 
-def scan_messages(scans: DataFrame) -> DataFrame:
+def scan_messages(scans: DataFrame, *keep: str) -> DataFrame:
     """Messages of the scan topic keyed by bag id: times as UTC ISO-8601 with milliseconds and
     ``+00:00``, confidence to at most 4 decimals."""
     fields = []
@@ -59,7 +59,7 @@ def scan_messages(scans: DataFrame) -> DataFrame:
             fields.append(F.bround(c, 4).alias(c))
         else:
             fields.append(F.col(c))
-    return scans.select(*_message(vocab.TOPIC_SCANS, F.col("bag_id"), fields))
+    return scans.select(*keep, *_message(vocab.TOPIC_SCANS, F.col("bag_id"), fields))
 
 
 def publish_messages(schedules: DataFrame, assignments: DataFrame, scans: DataFrame) -> DataFrame:
@@ -69,6 +69,22 @@ def publish_messages(schedules: DataFrame, assignments: DataFrame, scans: DataFr
             .unionByName(scan_messages(scans)))
 
 
+def replay_messages(schedules: DataFrame, assignments: DataFrame, scans: DataFrame, lead_seconds: int = 30) -> DataFrame:
+    """All messages of a replay whose clock ticks every minute, as ``(sent_at, topic, key, value)`` rows.
+
+    Each tick sends the scans up to ``lead_seconds`` after it that no earlier tick sent, and once each the
+    current schedules and assignments of the flights and bags among them. All ticks are made at once: a
+    scan's tick follows from its scan time. Scans without one are never sent.
+    """
+    minute, lead = 60_000_000, lead_seconds * 1_000_000
+    tick = F.timestamp_micros(F.ceil((F.unix_micros("event_time") - lead) / F.lit(minute)) * minute)
+    due = scans.where(F.col("event_time").isNotNull()).withColumn("sent_at", tick)
+    flights = due.select("sent_at", "flight_id").distinct().join(schedules, "flight_id")
+    bags = due.select("sent_at", "bag_id").distinct().join(assignments, "bag_id")
+    return (schedule_messages(flights, "sent_at").unionByName(assignment_messages(bags, "sent_at"))
+            .unionByName(scan_messages(due, "sent_at")))
+
+
 def write_topics(messages: DataFrame, folder: str) -> dict[str, int]:
     """Write messages as one folder per topic (the shape a Kafka sink takes) and return the
     number of messages per topic."""

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from bagtrail.functions import vocab
 from bagtrail.functions.columns import after_epoch, col, parse_iso_time, present
@@ -21,6 +22,15 @@ REJECT_NOT_OBJECT = "not_json_object"
 REJECT_NO_BAG = "no_bag"
 REJECT_BAD_TIME = "bad_time"
 
+# Text fields are read with their JSON type: a number sent for one would otherwise pass as its digits.
+TYPED_MESSAGE = StructType([StructField(f.name, VariantType()) if f.dataType == StringType() else f
+                            for f in SCAN_MESSAGE.fields])
+
+
+def _text(field: str) -> Column:
+    """A field as text if JSON text was sent for it."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(F.col(field), "$", "string"))
+
 
 def decode_scan_messages(records: DataFrame) -> DataFrame:
     """Every scan message with its decoded fields and a ``reject_reason`` (null when accepted)."""
@@ -28,8 +38,9 @@ def decode_scan_messages(records: DataFrame) -> DataFrame:
     decoded = rows.select(
         "topic", "partition", "offset", "key", "value",
         F.json_object_keys("value").isNotNull().alias("_is_object"),
-        F.from_json("value", SCAN_MESSAGE, {"mode": "PERMISSIVE"}).alias("_m"))
-    fields = [parse_iso_time(f"_m.{c}").alias(c) if c in ("event_time", "ingest_time")
+        F.from_json("value", TYPED_MESSAGE, {"mode": "PERMISSIVE"}).alias("_m"))
+    fields = [parse_iso_time(_text(f"_m.{c}")).alias(c) if c in ("event_time", "ingest_time")
+              else _text(f"_m.{c}").alias(c) if TYPED_MESSAGE[c].dataType == VariantType()
               else F.col(f"_m.{c}").alias(c) for c in SCAN_COLUMNS]
     typed = decoded.select("topic", "partition", "offset", "key", "value", "_is_object", *fields)
     reason = (F.when(~F.col("_is_object"), F.lit(REJECT_NOT_OBJECT))

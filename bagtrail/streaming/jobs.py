@@ -12,17 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from bagtrail.functions.columns import SCAN_ORDER, col, is_flagged, journey_state, to_seconds, valid_scan
 from bagtrail.operators import kpis
-from bagtrail.operators.latest import BAG_COLUMNS, LATEST_ORDER, top_one_agg, with_attribute_count
-from bagtrail.schemas import SCAN_COLUMNS
+from bagtrail.operators.latest import BAG_COLUMNS, LATEST_ORDER, top_one_agg, with_attribute_order
 from bagtrail.streaming.versioned import DELETED, VERSION, write_version
 
 Trigger = Mapping[str, object]
@@ -48,7 +44,7 @@ def start_bag_latest(scans: DataFrame, table: str, checkpoint: str,
     a late scan simply loses the ranking. Times are cut to seconds after ranking.
     """
     order_only = [c for c in SCAN_ORDER if c not in BAG_COLUMNS]
-    rows = with_attribute_count(scans.where(valid_scan()).select(*BAG_COLUMNS, *order_only))
+    rows = with_attribute_order(scans.where(valid_scan()).select(*BAG_COLUMNS, *order_only))
     latest = top_one_agg(rows, ["bag_id"], BAG_COLUMNS, LATEST_ORDER)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -65,12 +61,16 @@ def start_bag_latest(scans: DataFrame, table: str, checkpoint: str,
 KPI_KEYS = ["flight_id", "window_start", "window_end"]
 
 
-def merge_kpi_parts(parts: DataFrame) -> DataFrame:
-    """Graded KPI windows from the partial counts that the micro-batches wrote."""
-    merged = parts.groupBy(*KPI_KEYS).agg(
+def sum_kpi_parts(parts: DataFrame) -> DataFrame:
+    """One row per flight and window from partial counts."""
+    return parts.groupBy(*KPI_KEYS).agg(
         *[F.sum(c).alias(c) for c in ("events", "loaded", "missing")],
         F.max("latest_event_time").alias("latest_event_time"))
-    return kpis.with_severity(merged)
+
+
+def merge_kpi_parts(parts: DataFrame) -> DataFrame:
+    """Graded KPI windows from the partial counts that the micro-batches wrote."""
+    return kpis.with_severity(sum_kpi_parts(parts))
 
 
 def read_flight_kpis(spark: SparkSession, table: str) -> DataFrame:
@@ -157,6 +157,19 @@ HISTORY_COLUMNS = ["bag_id", "itinerary_id", "customer_id", "flight_id", "leg_in
                    "confidence", "attributes"]
 
 
+def write_history(scans: DataFrame, batch_id: int, table: str) -> None:
+    """Write the valid scans of a batch to the history table, in partitions that the batch owns."""
+    rows = scans.where(valid_scan()).select(
+        *[to_seconds(c).alias(c) if c in ("event_time", "ingest_time") else c for c in HISTORY_COLUMNS])
+    out = (rows.withColumn("updated_at", F.current_timestamp())
+           .withColumn("event_date", F.to_date("event_time"))
+           .withColumn("load_batch", F.lit(int(batch_id)).cast("long"))
+           .repartitionByRange("event_date", "bag_id")
+           .sortWithinPartitions("bag_id", "event_time"))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date", "load_batch").parquet(table))
+
+
 def start_history_load(scans: DataFrame, table: str, checkpoint: str,
                        trigger: Trigger = REPLAY) -> StreamingQuery:
     """Append every valid scan to the ``bag_events`` history, partitioned by scan date and sorted
@@ -165,65 +178,4 @@ def start_history_load(scans: DataFrame, table: str, checkpoint: str,
     Each micro-batch owns its ``load_batch`` partitions and overwrites only them, so rerunning a
     failed batch never leaves a second copy.
     """
-    rows = scans.where(valid_scan()).select(
-        *[to_seconds(c).alias(c) if c in ("event_time", "ingest_time") else c
-          for c in HISTORY_COLUMNS])
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        out = (batch.withColumn("updated_at", F.current_timestamp())
-               .withColumn("event_date", F.to_date("event_time"))
-               .withColumn("load_batch", F.lit(int(batch_id)).cast("long"))
-               .repartitionByRange("event_date", "bag_id")
-               .sortWithinPartitions("bag_id", "event_time"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "load_batch").parquet(table))
-
-    return _start(rows, checkpoint, trigger, "append", append)
-
-
-# -- de-duplication -------------------------------------------------------------------------------
-
-DEDUPE_STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
-
-
-def _dedupe_group(memory_us: int):
-    def keep(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        for pdf in batches:
-            pdf = pdf.sort_values("ingest_time", kind="stable").drop_duplicates("ingest_time")
-            keep_rows = []
-            for i, t in enumerate(pdf["ingest_time"]):
-                t_us = int(pd.Timestamp(t).value // 1000)
-                if last is None or t_us - last > memory_us:
-                    keep_rows.append(i)
-                    last = t_us
-            if keep_rows:
-                yield pdf.iloc[keep_rows]
-        if last is not None:
-            state.update((last,))
-            state.setTimeoutTimestamp(last // 1000 + memory_us // 1000)
-
-    return keep
-
-
-def start_stream_dedupe(scans: DataFrame, table: str, checkpoint: str,
-                        trigger: Trigger = REPLAY, memory_hours: int = 48,
-                        lateness: str = "10 minutes") -> StreamingQuery:
-    """Drop repeated deliveries of a scan on the stream: keep the first copy of every event id and
-    any copy arriving more than ``memory_hours`` after the last kept one.
-
-    State is the last kept arrival per event id, expired by an event-time timeout once arrivals
-    have moved ``memory_hours`` past it (never sooner). Kept rows are appended to a Parquet table
-    through the exactly-once file sink.
-    """
-    memory_us = memory_hours * 3600 * 1_000_000
-    rows = scans.select(*SCAN_COLUMNS).withWatermark("ingest_time", lateness)
-    schema = T.StructType([f for f in scans.select(*SCAN_COLUMNS).schema.fields])
-    kept = rows.groupBy("event_id").applyInPandasWithState(
-        _dedupe_group(memory_us), schema, DEDUPE_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return (kept.writeStream.outputMode("append").format("parquet")
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start(table))
+    return _start(scans, checkpoint, trigger, "append", lambda batch, batch_id: write_history(batch, batch_id, table))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagtrail.operators.latest import top_one
+from bagtrail.session import exists
 
 VERSION = "batch_id"
 DELETED = "_deleted"
@@ -38,6 +39,18 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
     return current.drop(VERSION)
 
 
+def synchronise(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Bring a keyed table to hold just ``rows``, by upserts and by deletes of the keys that are gone; return it."""
+    spark, version = rows.sparkSession, 0
+    changes = rows.withColumn(DELETED, F.lit(False))
+    if exists(spark, path):
+        version = spark.read.parquet(path).agg(F.max(VERSION)).first()[0] + 1
+        gone = read_current(spark, path, keys).join(rows, list(keys), "left_anti")
+        changes = changes.unionByName(gone.withColumn(DELETED, F.lit(True)))
+    write_version(changes, version, path, sort_by=keys)
+    return read_current(spark, path, keys)
+
+
 def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> None:
     """Write the current rows of a keyed table to ``target`` as a single version."""
     write_version(read_current(spark, path, keys), 0, target, sort_by=keys)

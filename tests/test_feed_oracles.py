@@ -19,6 +19,7 @@ CASES = [
     ("schedule_records", feeds.schedule_records, feeds.SCHEDULE_RECORDS_SQL),
     ("active_flights", feeds.active_flights, feeds.ACTIVE_FLIGHTS_SQL),
     ("due_slice", feeds.due_slice, feeds.DUE_SLICE_SQL),
+    ("feed_replay_job", feeds.feed_replay_job, feeds.FEED_REPLAY_JOB_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from bagtrail.functions.columns import SCAN_ORDER, valid_scan
-from bagtrail.operators.latest import BAG_COLUMNS, LATEST_ORDER, latest_bags, top_one_agg, with_attribute_count
+from bagtrail.operators.latest import BAG_COLUMNS, LATEST_ORDER, latest_bags, top_one_agg, with_attribute_order
 from bagtrail.schemas import SCAN
 
 T0 = dt.datetime(2026, 3, 12, 10, 0)
@@ -68,6 +68,6 @@ def test_latest_per_bag_agrees_with_a_plain_maximum(spark, generated):
     df = _frame(spark, generated)
     want = _expected(generated)
     assert _got(latest_bags(df)) == want
-    streamed = top_one_agg(with_attribute_count(df.where(valid_scan())), ["bag_id"], BAG_COLUMNS,
+    streamed = top_one_agg(with_attribute_order(df.where(valid_scan())), ["bag_id"], BAG_COLUMNS,
                            LATEST_ORDER)
     assert _got(streamed) == want

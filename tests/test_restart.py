@@ -7,6 +7,8 @@ the second phase lands.
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from bagtrail.functions.columns import to_seconds, valid_scan
 from bagtrail.operators import itinerary, kpis
 from bagtrail.operators.dedupe import dedupe_events
 from bagtrail.operators.latest import BAG_COLUMNS, latest_bags
+from bagtrail.schemas import SCAN
 from bagtrail.sources import tables
-from bagtrail.streaming import jobs
+from bagtrail.streaming import dedupe, jobs
 from bagtrail.streaming.source import scan_stream
 from bagtrail.streaming.versioned import read_current
 from tests.conftest import rows_of_spark
@@ -96,8 +99,8 @@ def test_history_load_resumes_without_copies(spark, tables_dir):
 
 def test_stream_dedupe_resumes(spark, tables_dir):
     work = _two_phase(spark, tables_dir,
-                      lambda s, c, w: jobs.start_stream_dedupe(s, f"{w}/dedupe", c))
-    got = spark.read.parquet(f"{work}/dedupe").select("event_id", "ingest_time")
+                      lambda s, c, w: dedupe.start_stream_dedupe(s, f"{w}/dedupe", c))
+    got = dedupe.read_deduplicated(spark, f"{work}/dedupe").select("event_id", "ingest_time")
     want = dedupe_events(tables.scans(spark, tables_dir)).select("event_id", "ingest_time")
     same(got, want)
 
@@ -117,3 +120,23 @@ def test_flight_kpis_count_scans_in_any_arrival_order(spark, tables_dir):
     alerts = read_current(spark, f"{work}/alerts", ["flight_id", "window_start"])
     same(alerts.select("flight_id", "window_start", "severity", "missing"),
          kpis.window_alerts(want).select("flight_id", "window_start", "severity", "missing"))
+
+
+def test_stream_dedupe_equals_the_batch_rule_in_any_order(spark):
+    """Chains of copies up to nine days long, one hour to three days apart; made up, one file to a micro-batch."""
+    rng = random.Random(4)
+    hour = dt.timedelta(hours=1)
+    rows = []
+    for event in range(60):
+        at = dt.datetime(2026, 3, 9)
+        for copy in range(rng.randint(1, 8)):
+            rows.append((f"e{event}", at, f"b{copy}"))
+            at += rng.choice([0, 1, 24, 47, 48, 49, 72]) * hour
+    scans = spark.createDataFrame(rows, "event_id string, ingest_time timestamp, bag_id string")
+    scans = scans.select(*[F.col(f.name) if f.name in scans.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCAN.fields])
+    work = tempfile.mkdtemp(prefix="dedupe-order-")
+    for k in rng.sample(range(5), 5):
+        scans.where(F.pmod(F.xxhash64("event_id", "ingest_time", "bag_id"), F.lit(5)) == k).coalesce(1).write.mode("append").parquet(f"{work}/scans")
+        dedupe.start_stream_dedupe(scan_stream(spark, f"{work}/scans"), f"{work}/kept", f"{work}/checkpoint").awaitTermination()
+    same(dedupe.read_deduplicated(spark, f"{work}/kept").select("event_id", "ingest_time"),
+         dedupe_events(scans).select("event_id", "ingest_time"))
