@@ -10,6 +10,7 @@ a checksum, from which a reader can start; blocks and checkpoints are decoded in
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import struct
 import uuid
@@ -57,7 +58,7 @@ class WordEncoder:
         groups = [words[i:i + 1000] for i in range(0, len(words), 1000)]
         for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
             starts = np.cumsum([0, *(len(w) + 1 for w in group[:-1])])
-            at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+            at = np.fromiter(itertools.chain.from_iterable(found.offsets), np.int64, 2 * len(found.ids))[::2]
             counts = np.bincount(np.searchsorted(starts, at, "right") - 1, minlength=len(group))
             n = len(self.known)
             begin = self.ends[n]
@@ -72,7 +73,7 @@ class WordEncoder:
         words = pc.ascii_split_whitespace(texts)
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) >= len(self.ends):
             self.forget(len(distinct), 0)
@@ -101,33 +102,43 @@ def encode_texts(spec: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def tokenise(documents: DataFrame, spec: str, end_id: int, *, id_col: str = "doc_id", text_col: str = "text",
              by_word: bool = False) -> DataFrame:
-    """``(id, ids)`` of every document: its token ids as little-endian unsigned integers of 32 bits.
+    """``(id, width, ids)`` of every document: its token ids as little-endian unsigned integers of ``width`` bytes.
 
     ``spec`` is the tokenizer's JSON text. ``by_word`` saves most of the time with tokenizers that drop white
     space, so that no token depends on the word before. Null texts count as empty; ``end_id`` ends every text.
     """
+    width = 2 if max(end_id + 1, Tokenizer.from_str(spec).get_vocab_size()) <= 1 << 16 else 4
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
         for batch in batches:
             texts = batch.column("text")
             tokens, counts = word_encoder(spec).encode(texts) if by_word else encode_texts(spec, texts)
             until = np.cumsum(counts + 1)
-            ids = np.full(until[-1] if len(until) else 0, end_id, "<u4")
+            ids = np.full(until[-1] if len(until) else 0, end_id, f"<u{width}")
             own = np.ones(len(ids), bool)
             own[until - 1] = False
             ids[own] = tokens
-            yield pa.RecordBatch.from_arrays([batch.column("id"), binary(ids, until)], ["id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.full(len(until), width, np.int32)), binary(ids, until)],
+                                             ["id", "width", "ids"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return rows.mapInArrow(encode, "id long, ids binary")
+    return rows.mapInArrow(encode, "id long, width int, ids binary")
 
 
 def binary(ids: np.ndarray, until: np.ndarray) -> pa.Array:
     """A column of binary values: the stretches of ``ids`` that end at ``until``."""
-    edges = np.concatenate([[0], 4 * until])
+    size = ids.itemsize
+    edges = np.concatenate([[0], size * until])
     if edges[-1] < 1 << 31:
         return pa.Array.from_buffers(pa.binary(), len(until), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(ids)])
-    return pa.array([ids[a // 4:b // 4].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+    return pa.array([ids[a // size:b // size].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+
+
+def unpacked(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The token ids of every document."""
+    for width, ids in zip(batch.column("width").to_numpy(), batch.column("ids")):
+        yield np.frombuffer(ids.as_buffer(), f"<u{width}")
 
 
 def shared_table(tokens: DataFrame) -> tuple[np.ndarray, int]:
@@ -135,14 +146,14 @@ def shared_table(tokens: DataFrame) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+            if len(batch):
+                own = np.bincount(np.concatenate(list(unpacked(batch))), minlength=len(total))
                 own[:len(total)] += total
                 total = own
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
-    counts = tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counts = tokens.select("width", "ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     size = int(counts["token"].max()) + 1 if len(counts) else 1  # a row per entry of the vocabulary at most
     bits = max(16, size.bit_length() + 3)
     table = np.zeros(size, np.int64)
@@ -241,15 +252,15 @@ def write_token_files(tokens: DataFrame, folder: str) -> DataFrame:
             ids.clear()
 
         for batch in batches:
-            for doc, own in zip(batch.column("id").to_pylist(), batch.column("ids")):
+            for doc, own in zip(batch.column("id").to_pylist(), unpacked(batch)):
                 if out is None:
                     files, root = fs.FileSystem.from_uri(target)
                     files.create_dir(root, recursive=True)
                     path = f"{root}/{uuid.uuid4().hex}.ids"
                     out = files.open_output_stream(path, compression=None)
                 docs.append(doc)
-                ids.append(np.frombuffer(own.as_py(), "<u4"))
-                held += len(ids[-1])
+                ids.append(own)
+                held += len(own)
                 if held >= BLOCK:
                     close_block()
                     held = 0
