@@ -7,7 +7,7 @@ the whole corpus, the more so the fewer labels there are and the less such sites
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,12 +84,16 @@ def score_documents(documents: DataFrame, labels: DataFrame, *, host_col: str =
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="tokens", outputCol="features")
     known = documents.join(F.broadcast(chosen.limit(BROADCAST_ROWS)), "doc_id")
-    known = stage(known.select(F.col("good").alias("label"), features(F.col("text")).alias("tokens")), f"{folder}/known")
+    known = stage(known.select(F.col("good").alias("label"), "text"), f"{folder}/sample")
+    known = stage(known.select("label", features(F.col("text")).alias("tokens")), f"{folder}/known")
     # Few partitions: each of the many passes over the bounded sample then needs no shuffle.
     known = known.coalesce(4)
     rows = documents.select("doc_id", site.alias("site"), features(F.col("text")).alias("tokens"))
     if known.agg(F.count_distinct("label")).first()[0] == 2:
-        model = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, standardization=False).fit(hashing.transform(known).select("label", "features"))
+        regression = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, standardization=False)
+        regression.fit(hashing.transform(known).select("label", "features")).save(f"{folder}/model")
+        # Read back, the model holds no reference to its training data, which tasks would have to carry.
+        model = LogisticRegressionModel.load(f"{folder}/model")
         scored = model.transform(hashing.transform(rows)).withColumn("text_score", vector_to_array("probability")[1])
     else:
         scored = rows.withColumn("text_score", F.lit(overall))

@@ -22,6 +22,7 @@ SHARE = 1.5
 MAX_PASSES = 2
 BLOCK = 2048
 SLOTS_PER_SHARD = 1024
+SHARDS_PER_TASK = 256
 # Texts whose word positions are summed up in one task.
 CHUNK = 20_000
 SEED = 20_240_501
@@ -104,7 +105,7 @@ def draw_slots(sources: DataFrame, shards: int) -> DataFrame:
                             F.greatest(words_wanted - F.col("source_size"), F.lit(0)).alias("more_words"))
     counts = wanted.mapInPandas(spread, "sid int, source_size long, first_words long, more_words long, shard long, "
                                         "low long, n long")
-    return counts.repartition("shard").mapInPandas(place, "shard long, sid int, pass int, block long, limit long")
+    return counts.repartition(1 + shards // SHARDS_PER_TASK, "shard").mapInPandas(place, "shard long, sid int, pass int, block long, limit long")
 
 
 def draw_mix(documents: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +130,8 @@ def draw_mix(documents: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
 
     slots = F.ceil(F.sum(F.ceil(F.col("target") / BLOCK)) / SLOTS_PER_SHARD)
     shards = max(1, sources.agg(slots).first()[0] or 1)
-    taken = parts.join(draw_slots(sources, int(shards)), ["sid", "block"])
+    # Written first, so that Spark knows their size when it joins them.
+    taken = parts.join(stage(draw_slots(sources, int(shards)), f"{folder}/slots"), ["sid", "block"])
     low = F.greatest("start", F.col("block") * BLOCK)
     high = F.least(F.col("start") + F.col("size"), F.col("block") * BLOCK + F.col("limit"))
     taken = taken.where(high > low).select("_row", "pass", "shard", (low - F.col("start")).alias("first"),
@@ -159,7 +161,8 @@ def mix_report(documents: DataFrame) -> DataFrame:
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mixed corpus, with the columns of ``documents``: one row per text and pass that takes words of it.
 
-    A text that a pass takes in part is cut to the stretches taken.
+    A text that a pass takes in part is cut to the stretches taken. Null and empty texts are never taken; null is
+    a source of its own; repeated rows count each; an empty table gives an empty mix.
     """
     folder = run_dir(documents.sparkSession, "mixing")
     rows = number_rows(documents, folder)
@@ -170,9 +173,9 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     gap = F.coalesce((F.lag("first").over(by_text) + F.lag("n_words").over(by_text) != F.col("first")).cast("int"), F.lit(1))
     runs = taken.withColumn("gap", gap).withColumn("run", F.sum("gap").over(by_text)).groupBy("_row", "pass", "run").agg(
         F.min("first").alias("first"), F.sum("n_words").alias("n_words"))
-    cut = cut_words(F.col("text"), F.col("first"), F.col("n_words"), F.col("size"))
-    out = rows.join(runs.join(sizes.select("_row", "size"), "_row").hint("shuffle_hash"), "_row")
-    out = out.withColumn("text", cut)
+    runs = runs.join(sizes.select("_row", "size"), "_row").select("_row", F.struct("first", "n_words", "size").alias("_cut"))
+    out = rows.join(runs.hint("shuffle_hash"), "_row").withColumn(
+        "text", cut_words(F.col("text"), F.col("_cut.first"), F.col("_cut.n_words"), F.col("_cut.size")))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return out.select(*documents.columns)

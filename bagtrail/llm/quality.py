@@ -1,9 +1,10 @@
 """Quality rules for texts: fixed limits, then robust multivariate outliers per language and source.
 
 Each text gets a vector of transformed statistics. For each language and source, concentration steps
-approach the minimum-covariance-determinant estimate: the centre and covariance of the three
-quarters of texts that lie closest together. Texts far from their group's centre by Mahalanobis
-distance are rejected; junk can't widen the estimate that judges it.
+approach two minimum-covariance-determinant estimates: the centre and covariance of the half and of the
+three quarters of texts that lie closest together. The latter knows clean texts better; but where the former
+finds some of these three quarters far away, they hold junk, and the former counts. Texts far from their group's centre by
+Mahalanobis distance are rejected; junk can't widen the estimate that judges it unless most texts are junk.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ MAX_REPEATED_PCT = 50
 # The statistics, each with the least standard deviation it is given: harmless differences between
 # clean texts, such as one repeated licence line, stay below it where a group hardly varies.
 FLOORS = {"word_length": 0.06, "symbols": 0.5, "dup_lines": 0.15, "repeats": 0.12}
-KEPT_SHARE = 0.75
-# Makes the covariance of the closest three quarters of four normal variables that of all.
-CONSISTENCY = 1.49
+# Share of closest texts, and what makes their covariance of four normal variables that of all.
+HALF, MOST = (0.5, 2.11), (0.75, 1.49)
 # Squared distance that 1 in 100,000 texts exceeds under four normal variables.
 CUTOFF = 28.5
+# What counts as far away among the closest three quarters, as a multiple of that.
+FAR = 1.5
 STEPS = 3
 # Smaller groups are judged together.
 MIN_GROUP = 100
@@ -76,19 +78,36 @@ def measure(documents: DataFrame, keep: list[str]) -> DataFrame:
     }).drop("_n_lines")
 
 
-def distance(dims: list[str], mean: dict[str, Column], cov: dict[tuple[str, str], Column]) -> Column:
-    """Squared Mahalanobis distance, by a Cholesky factor and forward substitution per row."""
+def distance(dims: list[str]) -> Column:
+    """Squared Mahalanobis distance from the columns mean_* and cov_*, by a Cholesky factor and forward
+    substitution per row."""
     low: dict[tuple[int, int], Column] = {}
     solved: list[Column] = []
     for i, a in enumerate(dims):
         for j in range(i + 1):
-            rest = reduce(lambda s, k, i=i, j=j: s - low[i, k] * low[j, k], range(j), cov[dims[j], a])
+            rest = reduce(lambda s, k, i=i, j=j: s - low[i, k] * low[j, k], range(j), F.col(f"cov_{dims[j]}_{a}"))
             low[i, j] = F.sqrt(F.greatest(rest, F.lit(FLOORS[a] ** 2 / 100))) if i == j else rest / low[j, j]
-        value = reduce(lambda s, k, i=i: s - low[i, k] * solved[k], range(i), F.col(a) - mean[a])
+        value = reduce(lambda s, k, i=i: s - low[i, k] * solved[k], range(i), F.col(a) - F.col(f"mean_{a}"))
         solved.append(value / low[i, i])
     return reduce(lambda s, x: s + x * x, solved, F.lit(0.0))
 
 
+def concentrate(passing: DataFrame, model: DataFrame, share: float, consistency: float, folder: str) -> DataFrame:
+    """Per group, centre and covariance of the closest texts, again and again by the distances of the last estimate."""
+    dims = list(FLOORS)
+    for step in range(1, STEPS + 1):
+        near = passing.join(model, "group").select("group", *dims, distance(dims).alias("distance"))
+        reach = stage(near.groupBy("group").agg(F.percentile_approx("distance", share, 1000).alias("reach")),
+                      f"{folder}/reach{step}")
+        core = near.join(reach, "group").where("distance <= reach")
+        moments = core.groupBy("group").agg(
+            *[F.avg(d).alias(f"mean_{d}") for d in dims],
+            *[(consistency * F.covar_pop(a, b)).alias(f"cov_{a}_{b}") for i, a in enumerate(dims) for b in dims[i:]])
+        model = stage(moments.withColumns(
+            {f"cov_{d}_{d}": F.greatest(f"cov_{d}_{d}", F.lit(FLOORS[d] ** 2)) for d in dims}), f"{folder}/model{step}")
+    return model
+
+
 def judge(stats: DataFrame, folder: str) -> DataFrame:
     """Add ``distance`` and ``kept`` to measured texts, by estimates over all that pass the limits."""
     dims = list(FLOORS)
@@ -107,19 +126,11 @@ def judge(stats: DataFrame, folder: str) -> DataFrame:
         "group", *[F.col(d)[1].alias(f"mean_{d}") for d in dims],
         *[(spread[a] * spread[a] if a == b else F.lit(0.0)).alias(f"cov_{a}_{b}") for a, b in pairs]),
         f"{folder}/model0")
-    apart = distance(dims, {d: F.col(f"mean_{d}") for d in dims},
-                     {(a, b): F.col(f"cov_{a}_{b}") for a, b in pairs})
-    for step in range(1, STEPS + 1):
-        near = passing.join(model, "group").select("group", *dims, apart.alias("distance"))
-        reach = stage(near.groupBy("group").agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("reach")),
-                      f"{folder}/reach{step}")
-        core = near.join(reach, "group").where("distance <= reach")
-        moments = core.groupBy("group").agg(
-            *[F.avg(d).alias(f"mean_{d}") for d in dims],
-            *[(CONSISTENCY * F.covar_pop(a, b)).alias(f"cov_{a}_{b}") for a, b in pairs])
-        model = stage(moments.withColumns(
-            {f"cov_{d}_{d}": F.greatest(f"cov_{d}_{d}", F.lit(FLOORS[d] ** 2)) for d in dims}), f"{folder}/model{step}")
-    return (rows.join(model, "group", "left").withColumn("distance", apart)
+    half, most = (concentrate(passing, model, *share, f"{folder}/{name}") for name, share in (("half", HALF), ("most", MOST)))
+    reach = passing.join(half, "group").groupBy("group").agg(F.percentile_approx(distance(dims), MOST[0], 1000).alias("reach"))
+    junk = stage(reach.where(F.col("reach") > FAR * CUTOFF).select("group"), f"{folder}/junk")
+    model = stage(half.join(junk, "group", "left_semi").unionByName(most.join(junk, "group", "left_anti")), f"{folder}/model")
+    return (rows.join(model, "group", "left").withColumn("distance", distance(dims))
             .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF))
             .drop("group", "count", *[c for c in model.columns if c != "group"]))
 
@@ -135,7 +146,10 @@ def quality_verdicts(documents: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def keep_fit(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that the quality rules keep."""
+    """The rows of ``documents`` that the quality rules keep.
+
+    Null and empty texts are rejected; repeated rows share their verdict; an empty table stays empty.
+    """
     folder = run_dir(documents.sparkSession, "quality-filter")
     rows = number_rows(documents, folder)
     rejected = stage(quality_verdicts(rows, ["_row"]).where("NOT kept").select("_row"), f"{folder}/rejected")

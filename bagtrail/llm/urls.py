@@ -85,20 +85,27 @@ def template_verdicts(urls: DataFrame, folder: str) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url",
-               rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
+               rules: tuple[tuple[str, str], ...] = RULES, labels: DataFrame | None = None) -> DataFrame:
     """Verdict of every URL: ``(id, host, path, rule, verdict, template, purity)``.
 
-    A URL that rules fit gets the longest one's verdict, and serves as a label. The others are blocked if
-    their template's purity reaches ``PURE``, else allowed. Null URLs and those without a scheme have an
-    empty host and path and are judged like any other; repeated rows are repeated.
+    ``labels`` has the ids of URLs known from elsewhere and ``blocked`` (1 or 0); where rules fit they prevail. Of
+    repeated labels the least counts.
+
+    A URL that rules fit gets the longest one's verdict, which serves as a label, and a labelled URL that of its
+    label. The others are blocked if their template's purity reaches ``PURE``, else allowed. Null URLs and those
+    without a scheme have an empty host and path and are judged like any other; repeated rows are repeated.
     """
     folder = run_dir(pages.sparkSession, "url-filter")
     host, path = url_parts(F.col(url_col))
     urls = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
+    if labels is None:
+        urls = urls.withColumn("_known", F.lit(None).cast("int"))
+    else:
+        urls = urls.join(labels.groupBy(id_col).agg(F.min("blocked").cast("int").alias("_known")), id_col, "left")
     urls = urls.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
     urls = stage(urls.select(id_col, "host", "path", F.col("_rule.rule").alias("rule"),
                              F.when(F.col("_rule").isNotNull(), (F.col("_rule.verdict") == "block").cast("int"))
-                             .alias("label")), f"{folder}/urls")
+                             .otherwise(F.col("_known")).alias("label")), f"{folder}/urls")
     judged = template_verdicts(urls, folder)
     block = F.coalesce(F.col("label") == 1, F.col("purity") >= PURE)
     return judged.select(id_col, "host", "path", "rule", F.when(block, "block").otherwise("allow").alias("verdict"),

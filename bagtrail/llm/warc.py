@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagtrail.llm.common import join_ids, run_dir, stage
+from bagtrail.llm.common import join_ids, read_tasks, run_dir, stage
 
 # Equal payloads of at least so many bytes are stored once.
 REVISIT_BYTES = 1000
@@ -167,7 +167,9 @@ def read_captures(directory: DataFrame, folder: str, urls: list[str] | None = No
                 yield pd.DataFrame(rows, columns=["page_id", "url", "record_type", "payload_bytes", "payload_digest",
                                                   "refers_to", "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return directory.repartition("index_file", "offset").mapInPandas(
+    blocks = directory.count()
+    tasks = read_tasks(spark, blocks, blocks << 24)  # 500 pages take some 16 MB
+    return directory.repartition(tasks).mapInPandas(
         read, "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, "
               "payload binary")
 

@@ -35,6 +35,16 @@ PAGES = [(1, "https://A.Example.NET/en/1?x", "block"), (2, "http://example.com/d
          (8, "http://notexample.com/de/1", "allow"), (9, "http://h?a/b", "allow")]
 
 
+def test_labels_from_elsewhere_block_unlabelled_urls_by_template(spark):
+    pages = [(k, f"http://shop.test/{'casino' if k % 2 else 'tools'}/{k}") for k in range(400)]
+    table = spark.createDataFrame([*pages, (None, None)], "page_id long, url string")
+    known = spark.createDataFrame([(k, k % 2) for k in range(200)] + [(1, 1)], "page_id long, blocked int")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(table, labels=known).collect()}
+    assert got == {k: "block" if k % 2 else "allow" for k, _ in pages} | {None: "allow"}
+    assert urls.judge_urls(table.limit(0), labels=known).count() == 0
+    assert {r.verdict for r in urls.judge_urls(table.limit(400)).collect()} == {"allow"}
+
+
 def test_url_rules_and_templates(spark):
     got = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame([p[:2] for p in PAGES], "page_id long, url string")).collect()}
     want = {k: v for k, _, v in PAGES} | {1: "allow"}
