@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bagtrail.operators import cutoffs
 from bagtrail.operators.rollup import journey_rollup_as_of
+from bagtrail.operators.sweep import journeys_over_time
 from bagtrail.plans import jobs
 from bagtrail.sources import changelog, tables
 from tests.conftest import rows_of_spark
@@ -59,3 +60,20 @@ def test_first_alerts_equal_an_evaluation_at_every_tick(spark, tables_dir):
         got.setdefault((r.flight_id, r.rule_id), (r.evaluated_at, *r[:len(cutoffs.ALERT_COLUMNS)]))
     assert got == want
     assert len({v[0] for v in want.values()}) > 2
+
+
+def test_journeys_over_time_equal_an_evaluation_every_minute(spark, tables_dir):
+    """For one itinerary in forty, at six instants of twenty minutes."""
+    some = F.pmod(F.xxhash64("itinerary_id"), F.lit(40)) == 0
+    log = tables.assignments(spark, tables_dir).where(some)
+    scans = tables.scans(spark, tables_dir).join(log.select("bag_id").distinct(), "bag_id", "left_semi")
+    schedules = tables.schedules(spark, tables_dir)
+    start = dt.datetime(2026, 3, 12, 14)
+    got = {}
+    for r in sorted(journeys_over_time(scans, log, schedules, None, start + dt.timedelta(minutes=20)).collect(), key=lambda r: r.created_at):
+        got.setdefault(r.itinerary_id, []).append((r.created_at, r.journey_state, r.details_json))
+    for minute in range(0, 21, 4):
+        instant = start + dt.timedelta(minutes=minute)
+        want = {r.itinerary_id: (r.journey_state, r.details_json) for r in journey_rollup_as_of(scans, log, schedules, instant).collect()}
+        known = {k: [x[1:] for x in v if x[0] <= instant] for k, v in got.items()}
+        assert {k: v[-1] for k, v in known.items() if v} == want
