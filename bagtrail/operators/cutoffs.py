@@ -56,12 +56,12 @@ def flight_snapshot(schedules: DataFrame, scans: DataFrame, as_of: str | dt.date
             .join(stats, "flight_id", "left")
             .fillna(zero)
             .select("flight_id", "expected_bags", *FUNNEL_NAMES,
-                    _missing(F.col("expected_bags"), F.col("loaded")).alias("missing"),
+                    missing_count(F.col("expected_bags"), F.col("loaded")).alias("missing"),
                     ratio(F.col("loaded"), F.col("expected_bags")).alias("loaded_pct"),
                     whole_seconds_between("_last", ts_literal(as_of)).alias("freshness_sec")))
 
 
-def _missing(expected: Column, loaded: Column) -> Column:
+def missing_count(expected: Column, loaded: Column) -> Column:
     """Expected minus loaded, floored at 0; null when nothing is expected."""
     return F.when(expected.isNotNull(),
                   F.greatest(expected.cast("long") - loaded, F.lit(0))).cast("long")
@@ -186,7 +186,7 @@ def upcoming_flights(schedules: DataFrame, scans: DataFrame, as_of: str | dt.dat
     departing = schedules.where(window)
     flights = _with_loaded(departing, scans.join(departing.select("flight_id"), "flight_id", "left_semi"), as_of)
     return (flights.select("flight_id", "dep_ts", "expected_bags", "loaded",
-                           _missing(F.col("expected_bags"), F.col("loaded")).alias("missing"),
+                           missing_count(F.col("expected_bags"), F.col("loaded")).alias("missing"),
                            ratio(F.col("loaded"), F.col("expected_bags")).alias("loaded_pct"))
             .orderBy(F.col("missing").desc_nulls_last(), F.col("loaded_pct").asc_nulls_last(),
                      F.col("flight_id")))

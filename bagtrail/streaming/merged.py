@@ -45,6 +45,11 @@ class MergedTable:
         dated = T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())])
         return self.spark.read.schema(dated).parquet(f"{self.folder}/changes")
 
+    def last_batch(self) -> int:
+        """The greatest batch that added rows, -1 before the first."""
+        last = self._changes().agg(F.max(VERSION)).first()[0]
+        return -1 if last is None else last
+
     def changed(self, batch_id: int, keys: Sequence[str]) -> DataFrame:
         """The result after a micro-batch, of the keys that it touched."""
         return self.read(batch_id, self._changes().where(F.col(VERSION) == batch_id).select(*keys))
