@@ -15,6 +15,7 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The first four are the base kinds.
 KINDS = ("email", "ip", "card", "phone", "login", "account")
@@ -135,18 +136,20 @@ def map_texts(df: DataFrame, schema: str, rows: Callable[[list], dict[str, list]
     return df.mapInPandas(run, ", ".join([*rest, schema]))
 
 
+@F.pandas_udf(StringType())
+def redact_texts(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    automaton = anchors()
+    for batch in texts:
+        yield pd.Series([redact(t, find_personal_data(t, automaton)) for t in batch], dtype=object)
+
+
 def redact_documents(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with personal data in the text replaced by placeholders such as ``[EMAIL]``.
 
-    All columns, rows and null texts stay.
+    All rows stay, repeated ones too, and so do null and empty texts. Only the text goes to Python; the other
+    columns, whatever their names and types, are unchanged. An empty table gives an empty one.
     """
-    others = [c for c in documents.columns if c != text_col]
-    # As text, null numbers pass through pandas unchanged.
-    packed = documents.select(F.to_json(F.struct(*others)).alias("rest"), F.col(text_col).alias("text"))
-    done = map_texts(packed, "text string", lambda found: {"text": [redact(t, s) for t, s in found]})
-    kinds = documents.select(*others).schema
-    return done.select(F.from_json("rest", kinds).alias("rest"), "text").select(
-        *[F.col("text").alias(c) if c == text_col else F.col(f"rest.`{c}`") for c in documents.columns])
+    return documents.withColumn(text_col, redact_texts(F.col(f"`{text_col}`")))
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:
