@@ -2,13 +2,17 @@
 
 The two halves of every vector are quantised separately, so a pair of small codebooks divides the
 space into very many cells. A query visits cells in the order of the summed distances of its halves to
-the two centroids, taken from a heap, until they hold enough entries; those are ranked by their exact
-distance. How many are enough depends on how clustered the vectors are, and is measured on a sample.
+the two centroids until they hold enough entries. How many are enough depends on how clustered the
+vectors are, and is measured on a sample.
+
+Neighbouring cells are stored together in blocks of bounded size, and a query goes once to each block
+that holds a cell it visits. There it is compared with all entries by one matrix product, which costs less
+than picking the visited cells out, and only its nearest ones leave the block, ranked by exact distance.
+A task holds one block and a few queries at a time, however many there are.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -25,8 +29,9 @@ from bagtrail.llm.common import run_dir, stage
 SAMPLE = 20_000
 # Share of the true neighbours that the cells visited shall hold.
 RECALL = 0.95
-# Entries of a cell that one task ranks; fuller cells are split.
-SPLIT = 20_000
+# Size of a block that one task holds, and the number of blocks that smaller tables are spread over.
+BLOCK_BYTES = 64 << 20
+BLOCKS = 32
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -46,21 +51,32 @@ def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1), 0)
 
 
-def visited_cells(left: np.ndarray, right: np.ndarray, counts: np.ndarray, wanted: int) -> list[int]:
-    """Cells by summed centroid distance until they hold ``wanted`` entries; empty ones are passed over."""
-    rows, cols = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
-    heap, pushed, cells, held = [(left[rows[0]] + right[cols[0]], 0, 0)], {(0, 0)}, [], 0
-    while heap and held < wanted:
-        _, i, j = heapq.heappop(heap)
-        cell = int(rows[i]) * len(right) + int(cols[j])
-        if counts[cell]:
-            cells.append(cell)
-            held += int(counts[cell])
-        for a, b in ((i + 1, j), (i, j + 1)):
-            if a < len(left) and b < len(right) and (a, b) not in pushed:
-                pushed.add((a, b))
-                heapq.heappush(heap, (left[rows[a]] + right[cols[b]], a, b))
-    return cells
+def spread(ids: np.ndarray) -> np.ndarray:
+    """A number from 0 to 1 for every id, evenly spread; it divides cells that fill more than a block."""
+    return (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(12)) / 2.0 ** 52
+
+
+def closest(ids: np.ndarray, v: np.ndarray, asked: np.ndarray, q: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` entries nearest to each query, ties by id, without entries of the query's own id."""
+    norms = (v * v).sum(1)
+    step = max(1, 4_000_000 // len(ids))
+    for at in range(0, len(asked), step):
+        some, own = q[at:at + step], (q[at:at + step] ** 2).sum(1)
+        near = some @ v.T
+        near *= -2
+        near += norms
+        near += own[:, None]
+        near[np.isnan(near)] = 0  # too large for the product: left to the exact distance
+        near[asked[at:at + step, None] == ids] = np.inf
+        limit = np.partition(near, k - 1, axis=1)[:, k - 1] if len(ids) > k else np.full(len(some), np.inf)
+        # The product is rounded; whatever may belong to the nearest is measured exactly.
+        limit = limit + 1e-14 * v.shape[1] * (norms.max() + own)
+        for query, x, row, most in zip(asked[at:at + step], some, near, limit):
+            others = np.flatnonzero(row <= most)
+            others = others[ids[others] != query]
+            score = np.sqrt(((v[others] - x) ** 2).sum(1))
+            best = np.lexsort((ids[others], score))[:k]
+            yield pd.DataFrame({"query_id": query, "vec_id": ids[others[best]], "score": score[best]})
 
 
 def measured_reach(v: np.ndarray, books: list[np.ndarray], k: int, recall: float) -> float:
@@ -78,20 +94,14 @@ def measured_reach(v: np.ndarray, books: list[np.ndarray], k: int, recall: float
     return float(np.quantile(np.concatenate(before), recall))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 10, id_col: str = "vec_id",
-            vector_col: str = "embedding", recall: float = RECALL) -> DataFrame:
-    """The ``k`` nearest rows found for each query: ``(query_id, rank, vec_id, score)``.
-
-    The score is the Euclidean distance in double precision; ties go to the smaller id. A row with the
-    query's own id is no result. Unusable vectors (see ``usable``) take no part, as queries or results.
-    """
-    spark = vectors.sparkSession
-    folder = run_dir(spark, "neighbours")
-    schema = "query_id long, rank int, vec_id long, score double"
+def found_in_blocks(vectors: DataFrame, queries: DataFrame, k: int, id_col: str, vector_col: str,
+                    recall: float) -> DataFrame | None:
+    """``(query_id, vec_id, score)``: the ``k`` nearest entries in each block that a query visits; None without entries."""
+    folder = run_dir(vectors.sparkSession, "neighbours")
     entries, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
     length = entries.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if length is None:
-        return spark.createDataFrame([], schema)
+        return None
     (dims, n), half = length, max(1, length[0] // 2)
     entries, asked = entries.where(F.size("v") == dims), asked.where(F.size("v") == dims)
     # Some fifty entries a cell; a codebook stays small enough to send along with a task.
@@ -99,51 +109,74 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 10, id_col: str
     sample = stage(entries.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE / n)),
                    f"{folder}/sample")
     if sample.isEmpty():
-        sample = entries.limit(SAMPLE)
+        sample = stage(entries.limit(SAMPLE), f"{folder}/first")
     books = [codebook(sample, 1, half, size), codebook(sample, half + 1, dims - half, size) if dims > half else np.zeros((1, 0))]
 
-    def halves(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        v = np.stack(frame["v"].to_numpy()) if len(frame) else np.zeros((0, dims))
+    def halves(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return squared(v[:, :half], books[0]), squared(v[:, half:], books[1])
 
-    def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def places(ids: np.ndarray, v: np.ndarray) -> np.ndarray:
+        left, right = halves(v)
+        return left.argmin(1) * len(books[1]) + right.argmin(1) + spread(ids)
+
+    # The sample tells where blocks of equal size begin, and stands for the entries of all cells.
+    known = sample.toPandas()
+    v = np.stack(known["v"].to_numpy())
+    blocks = min(len(known), max(math.ceil(n * dims * 8 / BLOCK_BYTES), min(BLOCKS, math.ceil(n / 1000))))
+    place = np.sort(places(known["id"].to_numpy(), v))
+    bounds = place[np.arange(1, blocks) * len(place) // blocks]
+    cells = place.astype(np.int64)
+    filled, starts = np.unique(np.searchsorted(bounds, place, side="right"), return_index=True)
+    share = max(measured_reach(v, books, k, recall), 50 * k / n)
+    wanted = max(k + 1, math.ceil(share * len(known)))
+
+    def store(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            left, right = halves(frame)
-            yield frame.assign(cell=left.argmin(1) * len(books[1]) + right.argmin(1))
-
-    indexed = stage(entries.mapInPandas(assign, "id long, v array<double>, cell int"), f"{folder}/index")
-    counts = np.zeros(len(books[0]) * len(books[1]), np.int64)
-    for cell, count in indexed.groupBy("cell").count().collect():  # a row per cell: a million at most
-        counts[cell] = count
-    splits = -(-counts // SPLIT)
-    known = np.stack(sample.select("v").toPandas()["v"].to_numpy())
-    wanted = max(50 * k, math.ceil(measured_reach(known, books, k, recall) * n))
+            if len(frame):
+                at = places(frame["id"].to_numpy(), np.stack(frame["v"].to_numpy()))
+                yield frame.assign(block=np.searchsorted(bounds, at, side="right"), asked=False)
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            left, right = halves(frame)
-            cells = [visited_cells(a, b, counts, wanted) for a, b in zip(left, right)]
-            out = frame.assign(cell=cells).explode("cell").dropna(subset="cell")
-            out["part"] = [range(splits[c]) for c in out["cell"]]
-            yield out.explode("part").astype({"cell": "int32", "part": "int32"})
-
-    def rank(entries: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(entries) and len(asked):
-            ids, v = entries["id"].to_numpy(), np.stack(entries["v"].to_numpy())
-            for query, q in zip(asked["id"], asked["v"]):
-                score = np.sqrt(((v - q) ** 2).sum(1))
-                other = np.flatnonzero(ids != query)
-                best = other[np.lexsort((ids[other], score[other]))[:k]]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    sizes = stage(spark.createDataFrame(pd.DataFrame({"cell": np.arange(len(splits)), "parts": splits}), "cell int, parts int"),
-                  f"{folder}/splits")
-    part = F.pmod(F.xxhash64("id"), "parts").cast("int")
-    visits = asked.mapInPandas(visit, "id long, v array<double>, cell int, part int")
-    found = indexed.join(sizes, "cell").withColumn("part", part).drop("parts").groupBy("cell", "part").cogroup(visits.groupBy("cell", "part")).applyInPandas(
-        rank, "query_id long, vec_id long, score double")
+            for at in range(0, len(frame), 100):
+                some = frame.iloc[at:at + 100]
+                left, right = halves(np.stack(some["v"].to_numpy()))
+                summed = left[:, cells // len(books[1])] + right[:, cells % len(books[1])]
+                reach = np.partition(summed, wanted - 1, axis=1)[:, wanted - 1:wanted] if wanted < len(cells) else np.inf
+                query, block = np.nonzero(~(np.minimum.reduceat(summed, starts, axis=1) > reach))
+                yield some.iloc[query].assign(block=filled[block], asked=True)
+
+    def rank(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Rows come block by block, the entries of each before its queries.
+        block, held = None, []
+        for frame in frames:
+            for (now, asks), rows in frame.groupby(["block", "asked"]):
+                if now != block:
+                    block, held = now, []
+                part = rows["id"].to_numpy(), np.stack(rows["v"].to_numpy())
+                if not asks:
+                    held.append(part)
+                elif held:
+                    if len(held) > 1:
+                        held = [tuple(np.concatenate(x) for x in zip(*held))]
+                    yield pd.concat(closest(*held[0], *part, k))
+
+    schema = "id long, v array<double>, block int, asked boolean"
+    rows = entries.mapInPandas(store, schema).unionByName(asked.mapInPandas(visit, schema))
+    return (rows.repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asked")
+            .mapInPandas(rank, "query_id long, vec_id long, score double"))
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 10, id_col: str = "vec_id",
+            vector_col: str = "embedding", recall: float = RECALL) -> DataFrame:
+    """The ``k`` nearest rows found for each query: ``(query_id, rank, vec_id, score)``.
+
+    The score is the Euclidean distance in double precision; ties go to the smaller id. A row with the
+    query's own id is no result. Unusable vectors (see ``usable``) take no part, as queries or results.
+    """
+    found = found_in_blocks(vectors, queries, k, id_col, vector_col, recall)
+    if found is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

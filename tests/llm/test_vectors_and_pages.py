@@ -30,6 +30,22 @@ def test_neighbours_reach_the_recall_and_skip_unusable_vectors(spark):
     assert neighbours.nearest(few, few).count() == 6
 
 
+def test_queries_that_visit_most_cells_find_few_rows_more(spark):
+    """Vectors without clusters: what leaves the index stays in proportion to the queries."""
+    v = np.random.default_rng(2).normal(size=(6000, 16))
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = neighbours.found_in_blocks(table, table.where("vec_id % 100 = 0"), 10, "vec_id", "embedding", 0.95)
+    rows = found.toPandas()
+    assert 600 <= len(rows) <= 60 * 10 * neighbours.BLOCKS and not rows.duplicated(["query_id", "vec_id"]).any()
+
+
+def test_ties_and_copies_go_to_the_smaller_id():
+    v = np.array([[1.0, 1.0]] * 50 + [[3.0, 4.0], [1e200, 0.0]])
+    got = list(neighbours.closest(np.arange(52)[::-1], v, np.array([51, 99]), v[[0, 51]], 3))
+    assert got[0].vec_id.tolist() == [2, 3, 4] and got[0].score.tolist() == [0.0] * 3
+    assert got[1].vec_id.tolist()[0] == 0 and got[1].score[0] == 0
+
+
 PAGES = [(1, "https://A.Example.NET/en/1?x", "block"), (2, "http://example.com/de/#t", "block"), (3, "http://x.org/fr/2", "allow"),
          (4, None, "allow"), (5, "no scheme/de/", "allow"), (6, "http://net", "allow"), (7, "http://b.net/q", "block"),
          (8, "http://notexample.com/de/1", "allow"), (9, "http://h?a/b", "allow")]
