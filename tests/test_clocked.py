@@ -77,3 +77,11 @@ def test_journeys_over_time_equal_an_evaluation_every_minute(spark, tables_dir):
         want = {r.itinerary_id: (r.journey_state, r.details_json) for r in journey_rollup_as_of(scans, log, schedules, instant).collect()}
         known = {k: [x[1:] for x in v if x[0] <= instant] for k, v in got.items()}
         assert {k: v[-1] for k, v in known.items() if v} == want
+
+
+def test_a_bag_without_a_first_leg_has_a_journey(spark, tables_dir):
+    """Made-up assignment that starts at leg 1, for a bag that was never scanned."""
+    log = spark.createDataFrame([("B", "I", "C", 1, [(1, "F", "A", "B")], 1, dt.datetime(2026, 3, 9))],
+                                tables.assignments(spark, tables_dir).schema)
+    rows = journey_rollup_as_of(tables.scans(spark, tables_dir), log, tables.schedules(spark, tables_dir), dt.datetime(2026, 3, 10))
+    assert [(r.itinerary_id, r.journey_state, r.current_leg_index) for r in rows.collect()] == [("I", "CHECKED_IN", 0)]
