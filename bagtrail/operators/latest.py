@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from bagtrail.functions.columns import SCAN_ORDER, col, present, valid_scan
 
+# Keys up to which a list is sent to every task, some 10 MB.
+SHORT_LIST = 100_000
+
 # Columns of a latest-bag row.
 BAG_COLUMNS = ["bag_id", "itinerary_id", "customer_id", "flight_id", "leg_index", "event_type",
                "airport", "event_time", "ingest_time", "attributes"]
@@ -52,6 +55,16 @@ def top_one_agg(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
 
 
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in the list ``keys``.
+
+    The list is counted first. A short one is sent to the rows, which stay where they are; left to the estimated
+    sizes, a large table would be shuffled as a whole before the list turns out to be short.
+    """
+    short = keys.limit(SHORT_LIST + 1).count() <= SHORT_LIST
+    return rows.join(F.broadcast(keys) if short else keys, keys.columns, "left_semi")
+
+
 def latest_bags(scans: DataFrame, scope: Column | None = None,
                 columns: Sequence[str] = BAG_COLUMNS) -> DataFrame:
     """The latest valid scan of every bag, optionally restricted to bags whose latest scan is in
@@ -60,13 +73,12 @@ def latest_bags(scans: DataFrame, scope: Column | None = None,
     A bag whose latest scan satisfies the scope has at least one scan that does, so the scope is
     first applied at the Parquet scan to find candidate bags; only their scans are shuffled. The
     scope is applied again to the latest rows, because a bag may have moved on to another flight.
-    Adaptive execution broadcasts the candidate list when it turns out small and keeps a shuffled
-    semi-join when it does not.
+    See :func:`only_keys` for how.
     """
     valid = scans.where(valid_scan())
     if scope is not None:
         candidates = valid.where(scope).select("bag_id").distinct()
-        valid = valid.join(candidates, "bag_id", "left_semi")
+        valid = only_keys(valid, candidates)
     order_only = [c for c in SCAN_ORDER if c not in columns]
     rows = valid.select(*columns, *order_only)
     out = (latest_rows(rows) if "attributes" in columns else top_one(rows, ["bag_id"])).select(*columns)

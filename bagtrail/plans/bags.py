@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bagtrail.functions.columns import (SCAN_ORDER, after_epoch, attribute, col, format_seconds,
                                         to_seconds, valid_scan)
 from bagtrail.operators import dashboard, itinerary
-from bagtrail.operators.latest import latest_bags, latest_rows
+from bagtrail.operators.latest import latest_bags, latest_rows, only_keys
 from bagtrail.plans.serving import dashboard_bags, flagged_itineraries
 from bagtrail.plans.sql import FLAGGED_STATUS, LATEST_BAGS, LATEST_ITINERARIES, VALID_SCAN
 from bagtrail.sources import tables
@@ -51,7 +51,7 @@ def bag_itinerary(spark: SparkSession, tables_dir: str, bag: str = BAG,
     if status_table:
         status = flagged_itineraries(spark, tables_dir, status_table)
         return status.join(wanted, "itinerary_id", "left_semi").select(*itinerary.STATUS_COLUMNS)
-    of_bag = scans.join(wanted, "itinerary_id", "left_semi")
+    of_bag = only_keys(scans, wanted)
     return itinerary.flagged_status(of_bag).select(*itinerary.STATUS_COLUMNS)
 
 

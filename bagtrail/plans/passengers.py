@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bagtrail.functions import vocab
 from bagtrail.functions.columns import present, stage_bucket
 from bagtrail.operators import dashboard, itinerary
+from bagtrail.operators.latest import only_keys
 from bagtrail.plans.serving import dashboard_bags, flagged_itineraries
 from bagtrail.plans.sql import (FLAGGED_STATUS, LATEST_BAGS, LATEST_ITINERARIES,
                                 STAGE_MIX_TEMPLATE, STAGE_TOTALS_TEMPLATE)
@@ -102,7 +103,7 @@ def passenger_itineraries(spark: SparkSession, tables_dir: str, customer: str =
     if status_table:
         status = flagged_itineraries(spark, tables_dir, status_table)
         return itinerary.newest_status(status.join(wanted, "itinerary_id", "left_semi"), limit)
-    scoped = tables.scans(spark, tables_dir).join(wanted, "itinerary_id", "left_semi")
+    scoped = only_keys(tables.scans(spark, tables_dir), wanted)
     return itinerary.newest_status(itinerary.flagged_status(scoped), limit)
 
 

@@ -80,3 +80,14 @@ def test_projection_is_pruned(spark):
     plan = plan_of(operations.ops_most_missing(spark, f"{data_dir()}/sf0.01"))
     read = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "attributes" not in read and "payload" not in read and "confidence" not in read
+
+
+def test_a_short_list_of_keys_leaves_the_scans_where_they_are(spark):
+    from tests.conftest import data_dir
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were estimated to be large
+    try:
+        for query in (passengers.passenger_itineraries, passengers.passenger_bags, bags.bag_itinerary):
+            assert "SortMergeJoin" not in plan_of(query(spark, f"{data_dir()}/sf0.01")), query.__name__
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
