@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bagtrail.operators.dedupe import MEMORY_HOURS, dedupe_events
+from bagtrail.operators.dedupe import COPY, MEMORY_HOURS, mark_copies
 from bagtrail.operators.latest import top_one
 from bagtrail.schemas import SCAN_COLUMNS
 from bagtrail.session import exists
 from bagtrail.streaming.jobs import REPLAY, Trigger, _start
 from bagtrail.streaming.versioned import VERSION
 
-COPY = ["event_id", "ingest_time"]
 DAY = "arrival_date"
 
 
 def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
     """The scans that count, as decided so far."""
-    return _decided(spark.read.parquet(table)).where("kept").drop("kept")
+    copies = spark.read.parquet(table)
+    # Within one decision every copy stands once, so days that were decided once need no ranking.
+    days = copies.select(DAY, VERSION).distinct().groupBy(DAY).count().where("count > 1").select(DAY).collect()
+    again = F.col(DAY).isin([row[DAY] for row in days])
+    once = copies.where(~again).select(*SCAN_COLUMNS, "kept")
+    rows = once.unionByName(_decided(copies.where(again))) if days else once
+    return rows.where("kept").drop("kept")
 
 
 def _decided(copies: DataFrame) -> DataFrame:
@@ -51,10 +56,9 @@ def start_stream_dedupe(scans: DataFrame, table: str, checkpoint: str, trigger:
             # Of the arrivals before this batch only those that count matter.
             later, counted = F.col("ingest_time") >= F.lit(first["t"]), F.col("kept") & (F.col("ingest_time") >= F.lit(first["since"]))
             rows = new.unionByName(known.where(later | counted).drop("kept"))
-        kept = dedupe_events(rows, memory_hours).select(*COPY, F.lit(True).alias("kept"))
-        copies = top_one(rows, COPY).where(F.col("ingest_time") >= F.lit(first["t"]))
-        decided = copies.join(kept, COPY, "left").withColumns({
-            "kept": F.coalesce("kept", F.lit(False)), DAY: F.to_date("ingest_time"), VERSION: F.lit(batch_id).cast("long")})
-        (decided.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY, VERSION).parquet(table))
+        decided = mark_copies(rows, memory_hours).where(F.col("ingest_time") >= F.lit(first["t"])).withColumns({
+            DAY: F.to_date("ingest_time"), VERSION: F.lit(batch_id).cast("long")})
+        (decided.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+         .partitionBy(DAY, VERSION).parquet(table))
 
     return _start(scans, checkpoint, trigger, "append", decide)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from bagtrail.operators import cutoffs, itinerary
+from bagtrail.operators import cutoffs, dedupe, itinerary
 from bagtrail.plans import bags, feeds, fleet, flights, journeys, operations, passengers
 from bagtrail.sources import changelog, tables
 
@@ -91,3 +91,11 @@ def test_a_short_list_of_keys_leaves_the_scans_where_they_are(spark):
             assert "SortMergeJoin" not in plan_of(query(spark, f"{data_dir()}/sf0.01")), query.__name__
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_deduplication_moves_the_scans_once(spark):
+    from tests.conftest import data_dir
+
+    scans = tables.scans(spark, f"{data_dir()}/sf0.01")
+    wide = [line for line in plan_of(dedupe.dedupe_events(scans)).splitlines() if "Exchange hashpartitioning(event_id" in line]
+    assert len(wide) == 1
