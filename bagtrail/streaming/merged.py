@@ -36,7 +36,7 @@ class MergedTable:
         return (newest["until"], newest["path"]) if newest else (-1, None)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the partial rows of a micro-batch, and a new base if the last one is old."""
+        """Store the partial rows of a micro-batch, one per key, and a new base if the last one is old."""
         write_version(rows.select(*self.schema.names), batch_id, f"{self.folder}/changes")
         if batch_id - self._base(batch_id)[0] > COMPACT_AFTER:
             self.compact(batch_id - 1)
@@ -52,7 +52,10 @@ class MergedTable:
 
     def changed(self, batch_id: int, keys: Sequence[str]) -> DataFrame:
         """The result after a micro-batch, of the keys that it touched."""
-        return self.read(batch_id, self._changes().where(F.col(VERSION) == batch_id).select(*keys))
+        own = self._changes().where(F.col(VERSION) == batch_id)
+        if self._base(batch_id)[1] is None and self._changes().where(F.col(VERSION) < batch_id).isEmpty():
+            return own.select(*self.schema.names)
+        return self.read(batch_id, own.select(*keys))
 
     def read(self, until: int, keys: DataFrame | None = None) -> DataFrame:
         """The result after batch ``until``, of all keys or of those in ``keys``."""

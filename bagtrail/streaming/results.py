@@ -114,7 +114,9 @@ def start_result_topics(scans: DataFrame, folder: str, checkpoint: str, trigger:
 def last_messages(spark: SparkSession, folder: str) -> DataFrame:
     """``(topic, key, value, deleted)``: what a compacted topic keeps of every key."""
     log = spark.read.schema(f"topic string, key string, value string, {VERSION} long").parquet(f"{folder}/topics")
-    return current_versions(log, ["topic", "key"], VERSION).select("topic", "key", "value", F.col("value").isNull().alias("deleted"))
+    if log.select(VERSION).distinct().count() > 1:  # a micro-batch sends one message per key
+        log = current_versions(log, ["topic", "key"], VERSION)
+    return log.select("topic", "key", "value", F.col("value").isNull().alias("deleted"))
 
 
 # -- serving tables ---------------------------------------------------------------------------------

@@ -26,7 +26,7 @@ def write_version(rows: DataFrame, batch_id: int, path: str, sort_by: Sequence[s
     out = rows.withColumn(VERSION, F.lit(int(batch_id)).cast("long"))
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy(VERSION).parquet(path))
 
 

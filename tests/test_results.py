@@ -90,3 +90,13 @@ def test_stream_of_no_scans_publishes_nothing(spark, tables_dir):
     work = tempfile.mkdtemp(prefix="none-")
     tables.scans(spark, tables_dir).limit(0).write.parquet(f"{work}/scans")
     results.start_result_topics(scan_stream(spark, f"{work}/scans"), work, f"{work}/checkpoint").awaitTermination()
+
+
+def test_first_batch_is_its_own_result_and_later_ones_are_merged(spark):
+    table = MergedTable(spark, tempfile.mkdtemp(prefix="merged-"), T.StructType.fromDDL("k string, n long"),
+                        lambda df: df.groupBy("k").agg(F.sum("n").alias("n")))
+    for batch, n in enumerate((1, 2)):
+        table.add(spark.createDataFrame([("a", n)], "k string, n long"), batch)
+    plans = [table.changed(batch, ["k"]) for batch in (0, 1)]
+    assert [dict(p.collect()) for p in plans] == [{"a": 1}, {"a": 3}]
+    assert ["Exchange" in p._jdf.queryExecution().executedPlan().toString() for p in plans] == [False, True]
