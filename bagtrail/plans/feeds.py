@@ -139,7 +139,7 @@ def feed_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = sinks.replay_messages(changelog.current_schedules(tables.schedules(spark, tables_dir)),
                                      changelog.current_assignments(tables.assignments(spark, tables_dir)),
                                      tables.scans(spark, tables_dir))
-    messages.write.partitionBy("topic").parquet(f"{folder}/messages")
+    messages.write.option("compression", "zstd").partitionBy("topic").parquet(f"{folder}/messages")
     sent = spark.read.schema(messages.schema).parquet(f"{folder}/messages")
     counts = [F.count_if(F.col("topic") == topic).alias(name) for name, topic in (
         ("flights", vocab.TOPIC_SCHEDULES), ("assignments", vocab.TOPIC_ASSIGNMENTS), ("scans", vocab.TOPIC_SCANS))]

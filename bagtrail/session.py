@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every query assumes: UTC times, adaptive execution for runtime broadcast decisions,
-# partition coalescing and skewed-join splitting.
+# partition coalescing and skewed-join splitting. A task that writes few partitions keeps a file open for each
+# instead of sorting all its rows by partition first.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

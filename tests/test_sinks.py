@@ -76,3 +76,19 @@ def test_schedule_topic_decodes_like_the_schedule_table(spark, tables_dir):
                        & (F.get_json_object("value", "$.flight_id") != ""))
     assert decoded.count() == parsed.count()
     assert decoded.where(F.col("flight_id").isNull()).count() == 0
+
+
+def _written(spark, folder):
+    return [r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path").collect()]
+
+
+def test_messages_are_written_unsorted_and_compressed(spark):
+    """Made-up messages: sorting them by topic would hold all messages of a task."""
+    rows = spark.range(0, 300, 1, 1).select(
+        F.element_at(F.array(*map(F.lit, (vocab.TOPIC_SCANS, vocab.TOPIC_SCHEDULES, vocab.TOPIC_ASSIGNMENTS))), (F.col("id") % 3 + 1).cast("int"))
+        .alias("topic"), F.col("id").cast("string").alias("key"), F.lit("{}").alias("value"))
+    folder = new_run_dir(spark, "test")
+    assert set(sinks.write_topics(rows, folder).values()) == {100}
+    files = [p for p in _written(spark, folder) if p.endswith(".parquet")]
+    assert len(files) == 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "4"
