@@ -18,10 +18,11 @@ from bagtrail.schemas import SCAN_COLUMNS
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
-def export_ndjson(scans: DataFrame, folder: str) -> None:
-    """Write scans (without the payload map) as newline-delimited JSON, one object per scan."""
+def export_ndjson(scans: DataFrame, folder: str, compression: str = "gzip") -> None:
+    """Write scans (without the payload map) as newline-delimited JSON, one object per scan, in compressed
+    text files; ``compression="none"`` writes them plain."""
     (scans.select(*SCAN_COLUMNS).write.mode("overwrite")
-     .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+     .option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("compression", compression)
      .json(folder))
 
 

@@ -82,6 +82,16 @@ def _written(spark, folder):
     return [r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path").collect()]
 
 
+def test_exported_lines_are_compressed_unless_asked_for_plain(spark, tables_dir):
+    folder = new_run_dir(spark, "test")
+    scans = tables.scans(spark, tables_dir).limit(100).localCheckpoint()
+    sinks.export_ndjson(scans, f"{folder}/small")
+    sinks.export_ndjson(scans, f"{folder}/plain", compression="none")
+    assert {p.endswith(".json.gz") for p in _written(spark, f"{folder}/small") if "part-" in p} == {True}
+    assert {p.endswith(".json") for p in _written(spark, f"{folder}/plain") if "part-" in p} == {True}
+    assert _multiset(sinks.read_lines(spark, f"{folder}/small")) == _multiset(sinks.read_lines(spark, f"{folder}/plain"))
+
+
 def test_messages_are_written_unsorted_and_compressed(spark):
     """Made-up messages: sorting them by topic would hold all messages of a task."""
     rows = spark.range(0, 300, 1, 1).select(
