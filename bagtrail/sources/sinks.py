@@ -93,7 +93,7 @@ def write_topics(messages: DataFrame, folder: str) -> dict[str, int]:
     counted = messages.observe(obs, *[F.count_if(F.col("topic") == t).alias(t)
                                       for t in (vocab.TOPIC_SCHEDULES, vocab.TOPIC_ASSIGNMENTS,
                                                 vocab.TOPIC_SCANS)])
-    counted.write.mode("overwrite").partitionBy("topic").parquet(folder)
+    counted.write.mode("overwrite").option("compression", "zstd").partitionBy("topic").parquet(folder)
     return {topic: int(n) for topic, n in obs.get.items()}
 
 

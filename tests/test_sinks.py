@@ -100,5 +100,5 @@ def test_messages_are_written_unsorted_and_compressed(spark):
     folder = new_run_dir(spark, "test")
     assert set(sinks.write_topics(rows, folder).values()) == {100}
     files = [p for p in _written(spark, folder) if p.endswith(".parquet")]
-    assert len(files) == 3
+    assert len(files) == 3 and all(".zstd." in p for p in files)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "4"
