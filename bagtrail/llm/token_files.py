@@ -36,68 +36,91 @@ LANES = 1024
 STEPS = 256
 # States stay between LEAST and LEAST << 32; 32 bits at a time move to the file.
 LEAST = 1 << 31
-# Distinct words that a worker remembers, and tokens of theirs.
-WORDS, WORD_TOKENS = 1 << 20, 1 << 23
+# Words that a worker remembers, and bytes of text among which it looks for equal words at once.
+WORDS, TEXT_BYTES = 1 << 20, 8 << 20
+# Where a word ends before punctuation. Apostrophes may belong to the word, brackets and bars to a special token.
+BEFORE_PUNCTUATION = r'([0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?"()*#$%&])'
 DIRECTORY = "part int, file string, offset long, length long, first_id long, docs long, tokens long"
 
 
 class WordEncoder:
-    """Tokenises texts word by word, each distinct word once, for tokenizers that drop white space."""
+    """Tokenises texts word by word, each distinct word once; see :func:`tokenise` for the tokenizers it suits."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, width: int):
         self.tokenizer = tokenizer
-        self.forget(0, 0)
-
-    def forget(self, words: int, tokens: int) -> None:
-        self.known: dict[str, int] = {}
-        self.ends = np.zeros(max(WORDS, words) + 1, np.int64)
-        self.tokens = np.zeros(max(WORD_TOKENS, tokens), np.uint32)
+        self.width = width
+        self.known: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
-        """Encode words in long strings, which takes half the time, and tell them apart by offsets."""
-        groups = [words[i:i + 1000] for i in range(0, len(words), 1000)]
+        """Encode words in long strings, which takes half the time.
+
+        Offsets tell them apart. They are slow to read, and not needed if the tokenizer finds as many words as
+        there are and all consist of letters, so that none was dropped.
+        """
+        letters = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        groups = [part[i:i + 300] for part in (letters, others) for i in range(0, len(part), 300)]
         for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
-            starts = np.cumsum([0, *(len(w) + 1 for w in group[:-1])])
-            at = np.fromiter(itertools.chain.from_iterable(found.offsets), np.int64, 2 * len(found.ids))[::2]
-            counts = np.bincount(np.searchsorted(starts, at, "right") - 1, minlength=len(group))
-            n = len(self.known)
-            begin = self.ends[n]
-            if begin + len(at) > len(self.tokens):
-                self.tokens = np.concatenate([self.tokens, np.zeros(len(self.tokens) + len(at), np.uint32)])
-            self.tokens[begin:begin + len(at)] = found.ids
-            self.ends[n + 1:n + 1 + len(group)] = begin + np.cumsum(counts)
-            self.known.update(zip(group, range(n, n + len(group))))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts one after the other, and how many each text has."""
-        words = pc.ascii_split_whitespace(texts)
-        per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) >= len(self.ends):
-            self.forget(len(distinct), 0)
-            new = distinct
+            word_ids = found.word_ids if group[0].isalpha() else []
+            if word_ids and word_ids[-1] == len(group) - 1:
+                ends = np.searchsorted(word_ids, np.arange(len(group)), "right")
+            else:
+                at = np.fromiter(itertools.chain.from_iterable(found.offsets), np.int64, 2 * len(found.ids))[::2]
+                ends = np.searchsorted(at, np.cumsum([len(w) + 1 for w in group]))
+            ids, edges = np.array(found.ids, f"<u{self.width}").tobytes(), [0, *(self.width * ends).tolist()]
+            self.known.update(zip(group, [ids[a:b] for a, b in zip(edges[:-1], edges[1:])]))
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The token ids of distinct words."""
+        wanted = words.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in wanted if w not in self.known]
+        if len(self.known) + len(new) > WORDS:
+            self.known.clear()
+            new = wanted
         self.learn(new)
-        word = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        first, counts = self.ends[word], self.ends[word + 1] - self.ends[word]
-        until = np.cumsum(counts)
-        tokens = self.tokens[np.repeat(first - until + counts, counts) + np.arange(until[-1] if len(until) else 0)]
-        edges = np.concatenate([[0], until])[np.concatenate([[0], np.cumsum(per_text)])]
-        return tokens, np.diff(edges)
+        return pa.array([self.known[w] for w in wanted], pa.large_binary())
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The token ids of words that may hold punctuation, which is looked up apart from the letters before it."""
+        apart = pc.replace_substring_regex(words, BEFORE_PUNCTUATION, r"\1 \2")
+        return joined(pc.ascii_split_whitespace(apart), self.look_up)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The token ids of every text."""
+        return joined(pc.ascii_split_whitespace(texts), self.encode_words)
+
+
+def joined(lists: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """For every list of words their encoded values, one after the other; ``encode`` gets each distinct word once."""
+    coded = lists.flatten().dictionary_encode()
+    values = encode(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, values), pa.scalar(b"", values.type))
 
 
 @functools.lru_cache(maxsize=1)
-def word_encoder(spec: str) -> WordEncoder:
+def word_encoder(spec: str, width: int) -> WordEncoder:
     """The encoder of this Python worker; later tasks find the words of earlier ones."""
-    return WordEncoder(Tokenizer.from_str(spec))
+    return WordEncoder(Tokenizer.from_str(spec), width)
 
 
-def encode_texts(spec: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens and counts like :meth:`WordEncoder.encode`, for any tokenizer: every text as a whole."""
+def encode_texts(spec: str, width: int, texts: pa.Array) -> pa.Array:
+    """Token ids like those of :meth:`WordEncoder.encode`, for any tokenizer: every text as a whole."""
     found = Tokenizer.from_str(spec).encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    ids = [np.array(f.ids, np.uint32) for f in found]
-    return np.concatenate([*ids, np.zeros(0, np.uint32)]), np.array([len(i) for i in ids], np.int64)
+    return pa.array([np.array(f.ids, f"<u{width}").tobytes() for f in found], pa.large_binary())
+
+
+def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``TEXT_BYTES`` or more."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= TEXT_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def tokenise(documents: DataFrame, spec: str, end_id: int, *, id_col: str = "doc_id", text_col: str = "text",
@@ -105,22 +128,19 @@ def tokenise(documents: DataFrame, spec: str, end_id: int, *, id_col: str = "doc
     """``(id, width, ids)`` of every document: its token ids as little-endian unsigned integers of ``width`` bytes.
 
     ``spec`` is the tokenizer's JSON text. ``by_word`` saves most of the time with tokenizers that drop white
-    space, so that no token depends on the word before. Null texts count as empty; ``end_id`` ends every text.
+    space and part a word from punctuation after it, so that no token depends on the word before. Null texts
+    count as empty; ``end_id`` ends every text.
     """
     width = 2 if max(end_id + 1, Tokenizer.from_str(spec).get_vocab_size()) <= 1 << 16 else 4
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-        for batch in batches:
+        end = pa.scalar(end_id.to_bytes(width, "little"), pa.large_binary())
+        for batch in merged(batches) if by_word else batches:
             texts = batch.column("text")
-            tokens, counts = word_encoder(spec).encode(texts) if by_word else encode_texts(spec, texts)
-            until = np.cumsum(counts + 1)
-            ids = np.full(until[-1] if len(until) else 0, end_id, f"<u{width}")
-            own = np.ones(len(ids), bool)
-            own[until - 1] = False
-            ids[own] = tokens
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.full(len(until), width, np.int32)), binary(ids, until)],
-                                             ["id", "width", "ids"])
+            ids = word_encoder(spec, width).encode(texts) if by_word else encode_texts(spec, width, texts)
+            ids = pc.binary_join_element_wise(ids, end, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.full(len(ids), width, np.int32)), ids], ["id", "width", "ids"])
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     return rows.mapInArrow(encode, "id long, width int, ids binary")
@@ -319,7 +339,7 @@ def read_token_files(folder: str, spark: SparkSession, doc_ids: list[int] | None
 def token_file_report(spark: SparkSession, tables_dir: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
     """Every document's place, number of tokens and checksum, as read back from token files.
 
-    ``tokenizer`` is the path of a tokenizer that drops white space.
+    ``tokenizer`` is the path of a tokenizer that drops white space and parts words from punctuation after them.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(tokenizer, encoding="utf-8") as source:

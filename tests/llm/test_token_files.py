@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,7 +14,9 @@ from bagtrail.llm.common import run_dir, stage
 
 END = 1
 TEXTS = [None, "", " \t\n", "Hello, world's  end.", "né́e   x y \x1c z \x00 a\x0bb ́c", "<|endoftext|> a<|startoftext|>b",
-         "\U0001f600\U0001f600 don't DON'T 12345 ...!?", "word " * 3000, "x" * 5000, "one two", "one two"]
+         "\U0001f600\U0001f600 don't DON'T 12345 ...!?", "word " * 3000, "x" * 5000, "one two", "one two",
+         "It's (so) good,*** he said: \"we'll\"; 3.14% é, e\u0301, \u0130, x-. a_. ,'s a,'s a.b,c d\u00a0e \u00a0 =\u0338 f,\u0338 \u0958!",
+         "<|endoftext|>. a<|startoftext|>, \u4e2d\u6587. \u00a0 \ufeff\u200b, A'S! B'd? $5,000.00 #tag a@b.cd **bold** #1, \u03a3\u0391\u03a3."]
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +50,21 @@ def test_files_give_back_every_token(spark, spec, by_word, monkeypatch):
     assert sorted((r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in some) == [w for w in want if w[0] in (4, 11)]
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_follows(spec):
+    tokenizer, seen = Tokenizer.from_str(spec), []
+
+    class Recorder:
+        def encode_batch(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch(texts, **options)
+
+    encoder = token_files.WordEncoder(Recorder(), 2)
+    for text in ("harbour, harbour. (harbour)", "harbour! harbour"):
+        got = encoder.encode(pa.array([text, ""])).to_pylist()
+        assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [tokenizer.encode(text, add_special_tokens=False).ids, []]
+    assert " ".join(seen).split().count("harbour") == 1
+
+
 def test_an_empty_table_gives_no_document(spark, spec):
     folder = written(spark, spec, [])
     assert token_files.read_token_files(folder, spark).count() == 0
